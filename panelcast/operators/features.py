@@ -65,28 +65,33 @@ def build_features(series: DataFrame) -> DataFrame:
     return series.select(KEY, "period", "value", *_feature_columns(False))
 
 
-def _with_target_rows(series: DataFrame, target_month: str) -> DataFrame:
-    """Append one placeholder row per series at the target month, skipping series already there.
+def _with_target_rows(series: DataFrame, target_month: str, keep_observed: bool = False) -> DataFrame:
+    """Append one placeholder row per series at the target month.
+
+    Series already observed at or after the target get no placeholder and are dropped, unless
+    ``keep_observed`` keeps their rows.
 
     The placeholder is generated next to each series' last row with ``explode``, so the input is
     scanned once and keeps its partitioning by series.
     """
     target = F.trunc(F.lit(target_month).cast("date"), "month")
     s = series.select(KEY, "period", "value").withColumn("_last", F.max("period").over(Window.partitionBy(KEY)))
-    s = s.where(F.col("_last") < target)
+    if not keep_observed:
+        s = s.where(F.col("_last") < target)
     row = F.struct(F.col("period").alias("period"), F.col("value").alias("value"), F.lit(False).alias("is_target"))
     placeholder = F.struct(target.alias("period"), F.lit(None).cast("bigint").alias("value"), F.lit(True).alias("is_target"))
-    rows = F.when(F.col("period") == F.col("_last"), F.array(row, placeholder)).otherwise(F.array(row))
+    last_row = (F.col("period") == F.col("_last")) & (F.col("_last") < target)
+    rows = F.when(last_row, F.array(row, placeholder)).otherwise(F.array(row))
     return s.select(KEY, F.explode(rows).alias("_r")).select(KEY, "_r.*")
 
 
-def feature_frame(series: DataFrame, target_month: str) -> DataFrame:
+def feature_frame(series: DataFrame, target_month: str, keep_observed: bool = False) -> DataFrame:
     """Features for every row of each series plus its target row.
 
     Series whose last month is at or after the target are left out. Returns the fourteen
     features, ``is_target``, ``period`` and ``label`` (NULL on the target row).
     """
-    s = _with_target_rows(series, target_month)
+    s = _with_target_rows(series, target_month, keep_observed)
     target = F.trunc(F.lit(target_month).cast("date"), "month")
     return s.select(
         KEY, "period", "is_target", *_feature_columns(True, target), F.col("value").cast("double").alias("label")
@@ -130,21 +135,23 @@ def chronological_split(features: DataFrame, train_share: float = 0.8) -> DataFr
     return features.withColumn("split", _split_column(train_share)).where(F.col("split").isNotNull())
 
 
-def model_frame(series: DataFrame, target_month: str, train_share: float = 0.8) -> DataFrame:
+def model_frame(
+    series: DataFrame, target_month: str, train_share: float = 0.8, impute: bool = True, require_target: bool = True
+) -> DataFrame:
     """Training, test and target rows per series, the input of every model.
 
-    Complete rows are split chronologically; the target row's missing features are filled with
-    the series' training means. Series without a target row or without a training row are left out.
-    Returns ``series_id, period, split, <FEATURES>, label``. The frame is computed in one pass
-    over the series window, without re-reading its input.
+    Complete rows are split chronologically; with ``impute`` the target row's missing features are
+    filled with the series' training means. Series without a training row are left out, and so
+    are series without a target row when ``require_target``. Returns
+    ``series_id, period, split, <FEATURES>, label``, computed in one pass over the series window.
     """
-    ff = feature_frame(series, target_month)
+    ff = feature_frame(series, target_month, keep_observed=not require_target)
     rows = ff.withColumn("split", _split_column(train_share, F.col("is_target"))).where(F.col("split").isNotNull())
     ws = Window.partitionBy(KEY)
     is_train = F.col("split") == "train"
     filled = []
     for f in FEATURES:
-        if f in ("Year", "Month", "TimeIndex"):
+        if f in ("Year", "Month", "TimeIndex") or not impute:
             filled.append(F.col(f))
         else:
             filled.append(F.coalesce(F.col(f), F.avg(F.when(is_train, F.col(f))).over(ws)).alias(f))
@@ -153,7 +160,10 @@ def model_frame(series: DataFrame, target_month: str, train_share: float = 0.8)
         F.max(is_train.cast("int")).over(ws).alias("_has_train"),
         F.max((F.col("split") == "target").cast("int")).over(ws).alias("_has_target"),
     )
-    return out.where((F.col("_has_train") == 1) & (F.col("_has_target") == 1)).drop("_has_train", "_has_target")
+    keep = F.col("_has_train") == 1
+    if require_target:
+        keep = keep & (F.col("_has_target") == 1)
+    return out.where(keep).drop("_has_train", "_has_target")
 
 
 def prepare_forecast_frame(
