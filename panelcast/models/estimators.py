@@ -74,6 +74,12 @@ def _active_set(G, c, l1, l2, idx, max_steps=500):
 
 
 def elastic_net(X, y, Xs, alpha=1.0, l1_ratio=1.0, max_passes=10_000):
+    """Predictions of ``elastic_net_weights``."""
+    w, b = elastic_net_weights(X, y, alpha, l1_ratio, max_passes)
+    return Xs @ w + b
+
+
+def elastic_net_weights(X, y, alpha=1.0, l1_ratio=1.0, max_passes=10_000):
     """Minimise (1/2m)|y - b - Xw|^2 + alpha*l1_ratio*|w|_1 + alpha*(1-l1_ratio)/2*|w|^2.
 
     Solved on columns scaled to unit deviation with per-coordinate penalties, which keeps the
@@ -103,7 +109,7 @@ def elastic_net(X, y, Xs, alpha=1.0, l1_ratio=1.0, max_passes=10_000):
             if np.max(np.abs(v - before), initial=0.0) <= 1e-13 * max(1.0, float(np.abs(v).max(initial=0.0))):
                 break
     w = np.where(live, v / sdl, 0.0)
-    return Xs @ w + (ym - xm @ w)
+    return w, ym - xm @ w
 
 
 def polynomial_terms(X: np.ndarray) -> np.ndarray:
