@@ -45,6 +45,11 @@ class TreeSet:
         return self.value[node]
 
 
+def column_ranks(X: np.ndarray) -> np.ndarray:
+    """Rank of every value within its column (ties by row), reused by repeated tree fits on ``X``."""
+    return np.argsort(np.argsort(X, axis=0, kind="stable"), axis=0, kind="stable")
+
+
 def _segments(node_sorted: np.ndarray, k: int):
     counts = np.bincount(node_sorted, minlength=k)
     start = np.concatenate([[0], np.cumsum(counts)[:-1]])
@@ -58,6 +63,7 @@ def grow(
     max_depth: int | None = None,
     random_thresholds: bool = False,
     rng: np.random.Generator | None = None,
+    ranks: np.ndarray | None = None,
 ) -> TreeSet:
     """Grow one tree per row of ``weights`` (shape (trees, rows); 0 leaves a row out of a tree).
 
@@ -73,7 +79,8 @@ def grow(
     inst_row = np.tile(np.arange(n), t_count)[mask]
     inst_w = weights.ravel()[mask].astype(float)
     inst_node = np.repeat(np.arange(t_count), n)[mask]
-    ranks = np.argsort(np.argsort(X, axis=0, kind="stable"), axis=0, kind="stable")
+    if ranks is None and not random_thresholds:
+        ranks = column_ranks(X)
     yv = y.astype(float)
     depth = 0
     while inst_row.size:
@@ -103,9 +110,9 @@ def grow(
                 thr = np.where(thr >= hi, lo, thr)
                 go_left = xi <= thr[nd]
                 wl = inst_w[:, None] * go_left
-                lw = np.zeros((k, f)); ly = np.zeros((k, f))
-                np.add.at(lw, nd, wl)
-                np.add.at(ly, nd, wl * yv[inst_row][:, None])
+                cell = (nd[:, None] * f + np.arange(f)[None, :]).ravel()
+                lw = np.bincount(cell, weights=wl.ravel(), minlength=k * f).reshape(k, f)
+                ly = np.bincount(cell, weights=(wl * yv[inst_row][:, None]).ravel(), minlength=k * f).reshape(k, f)
                 rw = tw[:, None] - lw
                 ry = ty[:, None] - ly
                 ok = (hi > lo) & (lw > 0) & (rw > 0)
@@ -199,10 +206,14 @@ def boosted_trees(X, y, Xs, rounds=300, depth=4, rate=0.05):
     fit = np.full(len(y), f0)
     out = np.full(Xs.shape[0], f0)
     ones = np.ones((1, len(y)))
+    ranks = column_ranks(X)
+    both = np.vstack([X, Xs])
+    n = len(y)
     for _ in range(rounds):
-        t = grow(X, y - fit, ones, max_depth=depth)
-        fit += rate * t.predict_each(X)[:, 0]
-        out += rate * t.predict_each(Xs)[:, 0]
+        t = grow(X, y - fit, ones, max_depth=depth, ranks=ranks)
+        p = t.predict_each(both)[:, 0]
+        fit += rate * p[:n]
+        out += rate * p[n:]
     return out
 
 
@@ -212,10 +223,11 @@ def adaboost_r2(X, y, Xs, rounds=300, depth=3, seed=42):
     n = len(y)
     sw = np.full(n, 1.0 / n)
     preds, alphas = [], []
+    ranks = column_ranks(X)
     for i in range(rounds):
         idx = rng.choice(n, size=n, replace=True, p=sw)
         w = np.bincount(idx, minlength=n).astype(float)[None, :]
-        t = grow(X, y, w, max_depth=depth)
+        t = grow(X, y, w, max_depth=depth, ranks=ranks)
         fit = t.predict_each(X)[:, 0]
         err = np.abs(fit - y)
         emax = err.max()
