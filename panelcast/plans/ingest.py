@@ -42,3 +42,15 @@ def changed_series(merged: DataFrame) -> DataFrame:
     return merged.groupBy("series_id").agg(
         F.count_if(F.col("change") == "new").alias("n_new"), F.count_if(F.col("change") == "revised").alias("n_revised")
     ).where((F.col("n_new") + F.col("n_revised")) > 0)
+
+
+def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the next observations state to ``out_dir`` and return the series with new or revised months."""
+    from panelcast.sources.sinks import write_next_state
+    from panelcast.sources.tables import table_path
+
+    merged = I.ingest(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "sheet_rows"))
+    merged = merged.select("series_id", "year", "month", "value", "change")
+    write_next_state(merged.select("series_id", "year", "month", "value"), table_path(out_dir, "observations"),
+                     table_path(base_dir, "observations"))
+    return changed_series(merged)

@@ -78,3 +78,43 @@ def all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.merge_leaderboards(_runs(spark, base_dir, ["series_id"]))
+
+
+def run_promotion_cycle(spark: SparkSession, base_dir: str, out_dir: str, target_month: str = TARGET_MONTH,
+                        target_date: str = TARGET_DATE, promoted_at: str = PROMOTED_AT) -> None:
+    """Write the next runs and predictions states of one promotion cycle under ``out_dir``."""
+    from panelcast.sources.sinks import write_next_state
+    from panelcast.sources.tables import table_path
+
+    runs, preds = promotion_cycle_states(spark, base_dir, target_month, target_date, promoted_at)
+    write_next_state(runs, table_path(out_dir, "runs"), base_dir)
+    write_next_state(preds, table_path(out_dir, "predictions"), base_dir)
+
+
+def run_upsert_prediction(spark: SparkSession, base_dir: str, out_dir: str, since: str = UPSERT_SINCE,
+                          now: str = PROMOTED_AT) -> None:
+    from panelcast.sources.sinks import write_next_state
+    from panelcast.sources.tables import table_path
+
+    write_next_state(upsert_prediction(spark, base_dir, since, now), table_path(out_dir, "predictions"), base_dir)
+
+
+def run_append(spark: SparkSession, base_dir: str, new_runs: DataFrame, out_dir: str, max_active: int = 5) -> None:
+    """Append ``new_runs`` as active, cap active runs, write the next runs state under ``out_dir``.
+
+    A failing cap leaves the appended rows uncapped and reports a warning.
+    """
+    import warnings
+
+    from panelcast.sources.sinks import write_next_state
+    from panelcast.sources.tables import table_path
+
+    stored = _runs(spark, base_dir)
+    appended = stored.unionByName(new_runs.select(*R.RUN_COLUMNS).withColumn("status", F.lit("active")))
+    try:
+        nxt = R.cap_active_runs(appended, max_active)
+        nxt.limit(1).collect()
+    except Exception as exc:
+        warnings.warn(f"active-run cap failed; runs appended without it: {exc}")
+        nxt = appended
+    write_next_state(nxt.select(*R.RUN_COLUMNS), table_path(out_dir, "runs"), base_dir)

@@ -76,3 +76,18 @@ def prepare_forecast_frame(
 def model_frame(spark: SparkSession, base_dir: str, target_month: str = TARGET_MONTH) -> DataFrame:
     """Training, test and target rows of every repaired series, as the model jobs read them."""
     return FE.model_frame(repaired_series(spark, base_dir), target_month)
+
+
+def run_preparation(spark: SparkSession, base_dir: str, out_dir: str, target_month: str = TARGET_MONTH,
+                    framework: str = FRAMEWORK) -> DataFrame:
+    """Persist the prepared feature table for the model jobs and return the per-series status.
+
+    Status is 'empty' (no value), 'observed' (already observed at the target) or 'ready'.
+    """
+    import os
+
+    from panelcast.sources.sinks import write_next_state
+
+    write_next_state(prepare_forecast_frame(spark, base_dir, target_month, framework),
+                     os.path.join(out_dir, "forecast_frame.parquet"), base_dir)
+    return FE.preparation_status(_obs(spark, base_dir), target_month)
