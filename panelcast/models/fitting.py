@@ -21,10 +21,15 @@ PREDICTION_SCHEMA = (
 )
 
 
-def _fit_group(models: list[str], options: dict[str, dict] | None = None):
+def _fit_group(models: list[str] | None, options: dict[str, dict] | None = None):
     options = options or {}
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if models is None:
+            names = [pdf["model"].iloc[0]]
+            pdf = pdf.drop(columns=["model"])
+        else:
+            names = models
         pdf = pdf.sort_values("period", kind="stable")
         train = pdf[pdf["split"] == "train"]
         scored = pdf[pdf["split"] != "train"]
@@ -32,7 +37,7 @@ def _fit_group(models: list[str], options: dict[str, dict] | None = None):
         y = train["label"].to_numpy(dtype=float)
         Xs = scored[FEATURES].to_numpy(dtype=float)
         out = []
-        for name in models:
+        for name in names:
             try:
                 if len(y) == 0 or len(Xs) == 0:
                     raise ValueError("nothing to fit or score")
@@ -73,8 +78,15 @@ def forecast(
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = partitions or max(4 * spark.sparkContext.defaultParallelism, 2 * shuffle) + 1
     cols = ["series_id", "period", "split", *FEATURES, "label"]
-    grouped = frame.select(*cols).repartition(n, "series_id").groupBy("series_id")
-    out = grouped.applyInPandas(_fit_group(models, options), PREDICTION_SCHEMA)
+    if len(models) == 1:
+        grouped = frame.select(*cols).repartition(n, "series_id").groupBy("series_id")
+        out = grouped.applyInPandas(_fit_group(models, options), PREDICTION_SCHEMA)
+    else:
+        # One group per series and model: a series' rows are copied once per candidate, so heavy
+        # and light fits spread evenly over tasks instead of running in sequence in one task.
+        fan = frame.select(*cols, F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+        grouped = fan.repartition(n, "series_id", "model").groupBy("series_id", "model")
+        out = grouped.applyInPandas(_fit_group(None, options), PREDICTION_SCHEMA)
     return out.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
 
 

@@ -64,6 +64,7 @@ def grow(
     random_thresholds: bool = False,
     rng: np.random.Generator | None = None,
     ranks: np.ndarray | None = None,
+    bins: "Bins | None" = None,
 ) -> TreeSet:
     """Grow one tree per row of ``weights`` (shape (trees, rows); 0 leaves a row out of a tree).
 
@@ -81,6 +82,8 @@ def grow(
     inst_node = np.repeat(np.arange(t_count), n)[mask]
     if ranks is None and not random_thresholds:
         ranks = column_ranks(X)
+    if bins is None and not random_thresholds:
+        bins = Bins(X)
     yv = y.astype(float)
     depth = 0
     while inst_row.size:
@@ -123,6 +126,21 @@ def grow(
                 split = can_split & np.isfinite(bs)
                 best_f = np.where(split, bf, -1)
                 best_t = thr[np.arange(k), bf]
+            elif k * bins.width <= 4 * len(inst_row):
+                # Few open nodes: exact split search by weighted histograms over distinct values.
+                B = bins.width
+                cell = ((nd[:, None] * f + np.arange(f)[None, :]) * B + bins.codes[inst_row]).ravel()
+                W = np.bincount(cell, weights=np.repeat(inst_w, f), minlength=k * f * B).reshape(k, f, B)
+                Yh = np.bincount(cell, weights=np.repeat(inst_w * yv[inst_row], f), minlength=k * f * B).reshape(k, f, B)
+                cw, cy = np.cumsum(W, axis=2), np.cumsum(Yh, axis=2)
+                rw, ry = cw[:, :1, -1:] - cw, cy[:, :1, -1:] - cy
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    score = np.where((cw > 0) & (rw > 0), -(cy * cy / cw + ry * ry / rw), np.inf).reshape(k, -1)
+                best = np.argmin(score, axis=1)
+                bs = score[np.arange(k), best]
+                split = can_split & np.isfinite(bs)
+                best_f = np.where(split, best // B, -1)
+                best_t = bins.cuts[best // B, best % B]
             else:
                 keys = nd[:, None].astype(np.int64) * (n + 1) + ranks[inst_row]
                 order = np.argsort(keys, axis=0, kind="stable")
@@ -179,6 +197,87 @@ def grow(
     return trees
 
 
+class Bins:
+    """Column bins and every row's bin. By default each distinct value is its own bin (exact
+    splits); with ``max_bins`` a column with more distinct values is cut at quantiles instead."""
+
+    def __init__(self, X: np.ndarray, max_bins: int | None = None):
+        cols = []
+        cuts = []
+        for j in range(X.shape[1]):
+            v = np.unique(X[:, j])
+            if max_bins is not None and len(v) > max_bins:
+                edges = np.unique(np.quantile(X[:, j], np.linspace(0, 1, max_bins + 1)[1:], method="higher"))
+                cut = edges[:-1]
+            else:
+                edges = v
+                mid = (v[:-1] + v[1:]) / 2.0
+                cut = np.where(mid >= v[1:], v[:-1], mid)
+            cols.append(np.searchsorted(edges, X[:, j], side="left"))
+            cuts.append(cut)
+        self.codes = np.column_stack(cols)
+        self.width = max(len(c) + 1 for c in cuts)
+        self.cuts = np.full((X.shape[1], self.width), np.inf)
+        for j, c in enumerate(cuts):
+            self.cuts[j, : len(c)] = c
+
+
+def grow_shallow(X: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, bins: Bins | None = None) -> TreeSet:
+    """One tree of depth ``max_depth`` with exact splits found by weighted histograms over distinct values.
+
+    Every level accumulates weight and weighted label per (node, feature, distinct value) with one
+    ``bincount`` and takes cumulative sums along the values, so no level sorts anything.
+    """
+    bins = bins or Bins(X)
+    n, f = X.shape
+    B = bins.width
+    tree = TreeSet(1)
+    rows = np.flatnonzero(w > 0)
+    wv = w[rows].astype(float)
+    yv = y[rows].astype(float)
+    codes = bins.codes[rows]
+    node = np.zeros(len(rows), dtype=np.int64)
+    ids = np.array([0])
+    tw0 = wv.sum()
+    tree.value[0] = (wv * yv).sum() / tw0
+    for _ in range(max_depth):
+        k = len(ids)
+        cell = ((node[:, None] * f + np.arange(f)[None, :]) * B + codes).ravel()
+        W = np.bincount(cell, weights=np.repeat(wv, f), minlength=k * f * B).reshape(k, f, B)
+        Y = np.bincount(cell, weights=np.repeat(wv * yv, f), minlength=k * f * B).reshape(k, f, B)
+        cw, cy = np.cumsum(W, axis=2), np.cumsum(Y, axis=2)
+        tw, ty = cw[:, :1, -1:], cy[:, :1, -1:]
+        rw, ry = tw - cw, ty - cy
+        tyy = np.bincount(node, weights=wv * yv * yv, minlength=k)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            score = np.where((cw > 0) & (rw > 0), -(cy * cy / cw + ry * ry / rw), np.inf)
+        flat = score.reshape(k, -1)
+        best = np.argmin(flat, axis=1)
+        best_score = flat[np.arange(k), best]
+        impurity = tyy - (ty[:, 0, 0] ** 2) / tw[:, 0, 0]
+        counts = np.bincount(node, minlength=k)
+        split = np.isfinite(best_score) & (counts >= 2) & (impurity > 1e-9 * np.maximum(tyy, 1.0))
+        if not split.any():
+            break
+        bf, bb = best // B, best % B
+        ks = np.flatnonzero(split)
+        kids = tree.add_nodes(2 * ks.size)
+        tree.feature[ids[ks]] = bf[ks]
+        tree.threshold[ids[ks]] = bins.cuts[bf[ks], bb[ks]]
+        tree.left[ids[ks]], tree.right[ids[ks]] = kids[0::2], kids[1::2]
+        local_left = np.full(k, -1)
+        local_left[ks] = np.arange(ks.size) * 2
+        keep = split[node]
+        node, codes, wv, yv = node[keep], codes[keep], wv[keep], yv[keep]
+        go_right = codes[np.arange(len(node)), bf[node]] > bb[node]
+        node = local_left[node] + go_right
+        ids = kids
+        kw = np.bincount(node, weights=wv, minlength=kids.size)
+        ky = np.bincount(node, weights=wv * yv, minlength=kids.size)
+        tree.value[kids] = np.where(kw > 0, ky / np.where(kw > 0, kw, 1.0), 0.0)
+    return tree
+
+
 def random_forest(X, y, Xs, n_trees=500, seed=42, max_depth=None):
     """Mean of ``n_trees`` fully grown trees on bootstrap samples, all features per split."""
     rng = np.random.default_rng(seed)
@@ -197,7 +296,7 @@ def extra_trees(X, y, Xs, n_trees=500, seed=42):
 
 
 def decision_tree(X, y, Xs, max_depth=5):
-    return grow(X, y, np.ones((1, len(y))), max_depth=max_depth).predict_each(Xs)[:, 0]
+    return grow_shallow(X, y, np.ones(len(y)), max_depth).predict_each(Xs)[:, 0]
 
 
 def boosted_trees(X, y, Xs, rounds=300, depth=4, rate=0.05):
@@ -205,12 +304,12 @@ def boosted_trees(X, y, Xs, rounds=300, depth=4, rate=0.05):
     f0 = float(np.mean(y))
     fit = np.full(len(y), f0)
     out = np.full(Xs.shape[0], f0)
-    ones = np.ones((1, len(y)))
-    ranks = column_ranks(X)
+    ones = np.ones(len(y))
+    bins = Bins(X, max_bins=64)
     both = np.vstack([X, Xs])
     n = len(y)
     for _ in range(rounds):
-        t = grow(X, y - fit, ones, max_depth=depth, ranks=ranks)
+        t = grow_shallow(X, y - fit, ones, depth, bins)
         p = t.predict_each(both)[:, 0]
         fit += rate * p[:n]
         out += rate * p[n:]
@@ -223,11 +322,11 @@ def adaboost_r2(X, y, Xs, rounds=300, depth=3, seed=42):
     n = len(y)
     sw = np.full(n, 1.0 / n)
     preds, alphas = [], []
-    ranks = column_ranks(X)
+    bins = Bins(X)
     for i in range(rounds):
         idx = rng.choice(n, size=n, replace=True, p=sw)
-        w = np.bincount(idx, minlength=n).astype(float)[None, :]
-        t = grow(X, y, w, max_depth=depth, ranks=ranks)
+        w = np.bincount(idx, minlength=n).astype(float)
+        t = grow_shallow(X, y, w, depth, bins)
         fit = t.predict_each(X)[:, 0]
         err = np.abs(fit - y)
         emax = err.max()
