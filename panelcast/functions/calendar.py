@@ -55,3 +55,18 @@ def month_label(d: Column, lang: str = "en") -> Column:
     names = ENGLISH_MONTH_ABBR if lang == "en" else GERMAN_MONTH_ABBR
     label = F.concat_ws(" ", F.element_at(F.array(*[F.lit(n) for n in names]), F.month(d)), F.year(d).cast("string"))
     return F.when(d.isNull(), F.lit("N/A")).otherwise(label)
+
+
+def parse_target_date(text: Column, today: Column | None = None) -> Column:
+    """Target timestamps from text: a date ('2026-05-01') or a date with seconds ('2026-05-01 06:00:00').
+
+    A NULL target means ``today`` at midnight (the current date by default); any other text stops
+    the query with an error naming the value.
+    """
+    day = F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))
+    stamp = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    parsed = F.when(F.length(text) == 10, day).otherwise(stamp)
+    default = (today if today is not None else F.current_date()).cast("timestamp")
+    return F.when(text.isNull(), default).when(parsed.isNotNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit("invalid target date: "), text)).cast("timestamp")
+    )

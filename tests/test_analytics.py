@@ -74,3 +74,14 @@ def test_fingerprint_laws(spark):
     assert RP.table_fingerprint("runs", changed).collect()[0].fingerprint != fp
     doubled = RP.table_fingerprint("runs", runs.unionByName(runs.limit(1))).collect()[0]
     assert doubled.fingerprint != fp and doubled.n_rows == runs.count() + 1
+
+
+def test_target_date_parsing(spark):
+    from panelcast.functions.calendar import parse_target_date
+
+    df = spark.createDataFrame([("2026-05-01",), ("2026-05-18 06:30:00",), (None,)], "t STRING")
+    got = [r[0] for r in df.select(parse_target_date(F.col("t"), F.lit("2026-01-09").cast("date"))).collect()]
+    assert [str(g) for g in got] == ["2026-05-01 00:00:00", "2026-05-18 06:30:00", "2026-01-09 00:00:00"]
+    bad = spark.createDataFrame([("next month",)], "t STRING")
+    with pytest.raises(Exception):
+        bad.select(parse_target_date(F.col("t"))).collect()
