@@ -15,7 +15,7 @@ USAGE_SCHEMA = "container_id STRING, sampled_at TIMESTAMP_NTZ, cpu_pct DOUBLE, m
 
 def latest_usage(samples: DataFrame, containers: DataFrame) -> DataFrame:
     """Streaming: per container, usage of its sample with the greatest ``sampled_at``."""
-    j = samples.join(F.broadcast(containers.select("container_id", "status")), "container_id", "inner")
+    j = samples.join(containers.select("container_id", "status"), "container_id", "inner")
     u = j.select("container_id", "sampled_at", *usage_columns(F.col("stats"), F.col("status") == "running"))
     latest = F.max_by(F.struct("sampled_at", "cpu_pct", "mem_mb", "mem_pct"),
                       F.struct(F.col("sampled_at"), F.coalesce(F.col("cpu_pct"), F.lit(-1.0))))
