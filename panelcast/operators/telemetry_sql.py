@@ -188,10 +188,12 @@ g AS (
 ),
 t AS (
   SELECT *, CASE WHEN format = 3 THEN
-      CASE WHEN regexp_extract(ts_raw, '{_E(L.ACCESS_DATE_TIME)}', 1) <> ''
-           THEN try_strptime(regexp_extract(ts_raw, '{_E(L.ACCESS_DATE_TIME)}', 1), '%d/%b/%Y:%H:%M:%S') END
-    ELSE CASE WHEN regexp_extract(ts_raw, '{_E(L.ISO_DATE_TIME)}', 0) <> ''
-           THEN try_strptime(replace(regexp_extract(ts_raw, '{_E(L.ISO_DATE_TIME)}', 0), 'T', ' '), '%Y-%m-%d %H:%M:%S') END
+      CASE WHEN regexp_matches(ts_raw, '{_E(L.ACCESS_DATE_TIME)}')
+           THEN try_strptime(regexp_extract(ts_raw, '^([0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})', 1),
+                             '%d/%b/%Y:%H:%M:%S') END
+    ELSE CASE WHEN regexp_matches(ts_raw, '{_E(L.ISO_DATE_TIME)}')
+           THEN try_strptime(replace(regexp_extract(ts_raw, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})', 1), 'T', ' '),
+                             '%Y-%m-%d %H:%M:%S') END
     END AS ts
   FROM g
 ),

@@ -23,6 +23,9 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        # Small local inputs would otherwise be coalesced into one or two tasks.
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     builder = builder.config("spark.driver.memory", "16g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
