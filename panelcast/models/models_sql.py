@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model-input queries: imputation, z-scores, the naive baseline
+"""Expected-result SQL (DuckDB dialect) for the model-input queries: imputation, z-scores, the naive baseline
 and the nearest-neighbour forecast."""
 
 from panelcast.operators.series_sql import COMPLETE, FEATURE_LIST, REPAIRED_CTES, TARGET_MONTH, feature_select, target_select

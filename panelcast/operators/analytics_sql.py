@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard analytics and store reports."""
+"""Expected-result SQL (DuckDB dialect) for the dashboard analytics and store reports."""
 
 from panelcast.operators.metrics import METRICS_SQL_TEMPLATE
 from panelcast.operators.registry_sql import RUNS_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for release ingest."""
+"""Expected-result SQL (DuckDB dialect) for release ingest."""
 
 # German month names to two-digit months, in calendar order.
 _MONTHS = ("Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August", "September", "Oktober",

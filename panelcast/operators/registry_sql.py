@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the run registry operators."""
+"""Expected-result SQL (DuckDB dialect) for the run registry operators."""
 
 # Runs once per run_id with NaN R² as NULL.
 RUNS_CTE = """

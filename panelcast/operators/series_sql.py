@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the series and feature operators.
+"""Expected-result SQL (DuckDB dialect) for the series and feature operators.
 
 Each constant states, over the stored tables registered as views, what the matching operator
 returns; tests compare the Spark operators with it.

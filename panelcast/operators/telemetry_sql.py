@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for scheduler, container and log reports."""
+"""Expected-result SQL (DuckDB dialect) for scheduler, container and log reports."""
 
 from panelcast.operators import logs as L
 

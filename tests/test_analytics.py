@@ -1,4 +1,4 @@
-"""Dashboard analytics and store reports against DuckDB reference SQL, plus hand-checked cases."""
+"""Dashboard analytics and store reports against DuckDB expected-result SQL, plus hand-checked cases."""
 
 import pytest
 from oracle import assert_same, data_dir
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_expected_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     assert_same(job(spark, base), sql, base) >= 0
 

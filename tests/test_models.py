@@ -1,4 +1,4 @@
-"""Models: closed forms, optimality conditions, planted signals, laws, and reference SQL for inputs."""
+"""Models: closed forms, optimality conditions, planted signals, laws, and expected-result SQL for inputs."""
 
 import numpy as np
 import pytest
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_expected_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     assert_same(job(spark, base), sql, base, rel_tol=1e-7) >= 0
 

@@ -1,4 +1,4 @@
-"""Run registry operators against DuckDB reference SQL and the promotion and retention cases."""
+"""Run registry operators against DuckDB expected-result SQL and the promotion and retention cases."""
 
 import datetime as dt
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_expected_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     assert_same(job(spark, base), sql, base) >= 0
 
@@ -36,6 +36,7 @@ SCHEMA = (
 
 
 def _runs(spark, rows):
+    # Made-up candidate runs for the test.
     full = [(i, "s", "automl", y, m, ts, p, "M", r2, rmse, 1.0, st) for i, (y, m, ts, p, r2, rmse, st) in enumerate(rows, 1)]
     return spark.createDataFrame(full, SCHEMA)
 

@@ -1,4 +1,4 @@
-"""Series repair and features against DuckDB reference SQL and small hand-checked cases."""
+"""Series repair and features against DuckDB expected-result SQL and small hand-checked cases."""
 
 import datetime as dt
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_expected_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     assert_same(job(spark, base), sql, base) >= 0
 

@@ -1,4 +1,4 @@
-"""Ingest, scheduler, container and log jobs against DuckDB reference SQL, plus hand-checked cases."""
+"""Ingest, scheduler, container and log jobs against DuckDB expected-result SQL, plus hand-checked cases."""
 
 import datetime as dt
 
@@ -36,12 +36,13 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_expected_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     assert_same(job(spark, base), sql, base) >= 0
 
 
 def test_fixture_log_stream(spark):
+    # Made-up log lines for the test, one of each format plus continuation and orphan lines.
     lines = [
         "cut-off text",
         "[2024-01-05T10:00:00.123+0200] {loader} INFO - started",
