@@ -1,9 +1,12 @@
 """Candidate runs and promoted forecasts: promotion, archiving, retention and leaderboards.
 
 Parquet tables cannot be updated in place, so every operator returns the next state of a table
-and a sink writes it to a new location. Runs are first hash-partitioned by
-``(series_id, framework)``; de-duplication by ``run_id`` and every per-pair window then reuse
-that one partitioning.
+and a sink writes it to a new location.
+
+One series (a national aggregate, say) can own a large share of all runs, so no step holds a
+whole (series, framework) pair in one task: copies collapse by ``run_id``; a pair's latest run
+day is a partial aggregate; the newest or best runs of a pair are ranked top-k windows, which
+plan as per-partition group limits before their shuffle; and results join back by ``run_id``.
 """
 
 from __future__ import annotations
@@ -37,14 +40,14 @@ def nan_to_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c)).alias(c)
 
 
-def distinct_runs(runs: DataFrame, partition_by: list[str] = PAIR) -> DataFrame:
+def distinct_runs(runs: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Runs once per run_id (replayed copies collapse) with a NaN R² read as NULL.
 
-    Copies share every column, so de-duplicating within the ``partition_by`` hash partitioning
-    (by default series and framework) needs no shuffle beyond the one later windows reuse.
+    De-duplication hashes by ``run_id`` (evenly spread; map-side partial aggregation drops local
+    copies first). ``partition_by`` is accepted for callers that want to name a partitioning.
     """
     cols = [nan_to_null(c) if c == "r2" else F.col(c) for c in RUN_COLUMNS]
-    return runs.select(*cols).repartition(*partition_by).dropDuplicates([*partition_by, "run_id"])
+    return runs.select(*cols).dropDuplicates(["run_id"])
 
 
 def target_period(target_month: str) -> Column:
@@ -59,19 +62,24 @@ def archive_past_targets(runs: DataFrame, target_month: str) -> DataFrame:
     )
 
 
+def _latest_day(runs: DataFrame, keys: list[str], condition: Column) -> DataFrame:
+    """Per key, the latest date of ``run_timestamp`` among rows meeting ``condition`` (partial aggregate)."""
+    return runs.where(condition).groupBy(*keys).agg(F.max(F.to_date("run_timestamp")).alias("_latest"))
+
+
 def cap_active_runs(runs: DataFrame, max_active: int = 5) -> DataFrame:
     """Per series and framework: keep active only the newest ``max_active`` runs of the latest run day."""
     active = F.col("status") == "active"
-    pair = Window.partitionBy(*PAIR)
-    latest_day = F.max(F.when(active, F.to_date("run_timestamp"))).over(pair)
-    newest = Window.partitionBy(*PAIR, F.col("_active")).orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc())
-    r = runs.withColumn("_day", F.to_date("run_timestamp")).withColumn("_latest", latest_day)
-    r = r.withColumn("_active", active & (F.col("_day") == F.col("_latest")))
-    r = r.withColumn("_rank", F.row_number().over(newest))
-    keep = F.col("_active") & (F.col("_rank") <= max_active)
-    return r.withColumn("status", F.when(active & ~keep, F.lit("archived")).otherwise(F.col("status"))).drop(
-        "_day", "_latest", "_active", "_rank"
+    r = runs.join(_latest_day(runs, PAIR, active), PAIR, "left")
+    on_latest = active & (F.to_date("run_timestamp") == F.col("_latest"))
+    newest = Window.partitionBy(*PAIR).orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc())
+    keep = (
+        r.where(on_latest).withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= max_active)
+        .select("run_id", F.lit(True).alias("_keep"))
     )
+    out = r.drop("_latest").join(keep, "run_id", "left")
+    status = F.when(active & F.col("_keep").isNull(), F.lit("archived")).otherwise(F.col("status"))
+    return out.withColumn("status", status).drop("_keep")
 
 
 def append_runs(stored: DataFrame, incoming: DataFrame, max_active: int = 5) -> DataFrame:
@@ -87,9 +95,7 @@ def promote_best(runs: DataFrame, target_month: str, target_date: str, promoted_
     """
     tp = target_period(target_month)
     cand = runs.where((F.col("status") == "active") & (to_period(F.col("year"), F.col("month")) == tp))
-    pair = Window.partitionBy(*PAIR)
-    cand = cand.withColumn("_day", F.to_date("run_timestamp")).withColumn("_latest", F.max("_day").over(pair))
-    cand = cand.where(F.col("_day") == F.col("_latest"))
+    cand = cand.join(_latest_day(cand, PAIR, F.lit(True)), PAIR).where(F.to_date("run_timestamp") == F.col("_latest"))
     cand = cand.withColumn("_rank", F.row_number().over(Window.partitionBy(*PAIR).orderBy(*best_first())))
     return cand.where(F.col("_rank") == 1).select(
         "series_id", "framework", "year", "month",

@@ -19,7 +19,7 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    runs = R.distinct_runs(_t(spark, base_dir, "runs"), ["series_id"])
+    runs = R.distinct_runs(_t(spark, base_dir, "runs"))
     return A.forecast_errors(runs, _t(spark, base_dir, "observations"))
 
 

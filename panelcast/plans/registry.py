@@ -15,8 +15,8 @@ APPEND_CUT = "2026-04-01 00:00:00"
 UPSERT_SINCE = "2026-04-01 00:00:00"
 
 
-def _runs(spark: SparkSession, base_dir: str, partition_by=R.PAIR) -> DataFrame:
-    return R.distinct_runs(read_table(spark, base_dir, "runs"), partition_by)
+def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.distinct_runs(read_table(spark, base_dir, "runs"))
 
 
 def archive_past_targets(spark: SparkSession, base_dir: str, target_month: str = TARGET_MONTH) -> DataFrame:
@@ -77,7 +77,7 @@ def all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.merge_leaderboards(_runs(spark, base_dir, ["series_id"]))
+    return R.merge_leaderboards(_runs(spark, base_dir))
 
 
 def run_promotion_cycle(spark: SparkSession, base_dir: str, out_dir: str, target_month: str = TARGET_MONTH,
