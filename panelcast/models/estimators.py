@@ -27,6 +27,16 @@ def ridge(X, y, Xs, alpha=1.0):
     return Xs @ w + (ym - xm @ w)
 
 
+def _optimal(G, c, l1, l2, idx, w, rel=1e-9) -> bool:
+    """Optimality conditions of the scaled problem at ``w``."""
+    grad = c - G @ w - l2 * w
+    tol = rel * max(1.0, float(np.abs(c).max()))
+    act = idx[w[idx] != 0]
+    rest = idx[w[idx] == 0]
+    return bool(np.all(np.abs(grad[act] - l1[act] * np.sign(w[act])) <= tol)
+                and np.all(np.abs(grad[rest]) <= l1[rest] + tol))
+
+
 def _active_set(G, c, l1, l2, idx, max_steps=500):
     """Exact solution of the scaled problem by an active-set method, or None if it cycles.
 
@@ -40,10 +50,8 @@ def _active_set(G, c, l1, l2, idx, max_steps=500):
     for _ in range(max_steps):
         if act:
             A = G[np.ix_(act, act)] + np.diag(l2[act])
-            try:
-                sol = np.linalg.solve(A, c[act] - l1[act] * sgn[act])
-            except np.linalg.LinAlgError:
-                return None
+            # Least squares keeps the step defined when active columns are exactly collinear.
+            sol = np.linalg.lstsq(A, c[act] - l1[act] * sgn[act], rcond=1e-12)[0]
             flipped = [k for k, j in enumerate(act) if np.sign(sol[k]) != sgn[j]]
             if flipped:
                 # step towards the solution until the first weight crosses zero, then drop it
@@ -67,7 +75,7 @@ def _active_set(G, c, l1, l2, idx, max_steps=500):
         slack[~mask] = -np.inf
         j = int(np.argmax(slack))
         if slack[j] <= 1e-10 * max(1.0, float(np.abs(c).max())):
-            return w
+            return w if _optimal(G, c, l1, l2, idx, w) else None
         act.append(j)
         sgn[j] = np.sign(grad[j])
     return None
