@@ -8,6 +8,7 @@ A filter on any of the dimensions then touches few files, because every file cov
 from __future__ import annotations
 
 from functools import reduce
+from operator import xor
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,33 +20,27 @@ from panelcast.llm.frames import named, other_columns
 SUB_CELLS = 256
 
 
-def hilbert_index(coords: list[Column], bits: int) -> Column:
-    """Position on the Hilbert curve through a grid of ``2**bits`` cells a side (Skilling's transposition)."""
-    n = len(coords)
-    x = F.array(*[c.cast("int") for c in coords])
-    steps = F.array(*[F.struct(F.lit(1 << b).alias("q"), F.lit(i).alias("i")) for b in range(bits - 1, 0, -1) for i in range(n)])
+def curve_positions(dimensions: int, bits: int) -> list[int]:
+    """Position on the Hilbert curve of every cell of a grid with ``2**bits`` steps a side (Skilling's transposition).
 
-    def undo(state: Column, step: Column) -> Column:
-        low, first, own = step["q"] - 1, state[0], F.get(state, step["i"])
-        is_set = own.bitwiseAND(step["q"]) != 0
-        swap = first.bitwiseXOR(own).bitwiseAND(low)
-        return F.transform(state, lambda v, j: v.bitwiseXOR(
-            F.when(is_set, F.when(j == 0, low).otherwise(0)).otherwise(F.when((j == 0) | (j == step["i"]), swap).otherwise(0))))
-
-    if bits > 1:
-        x = F.aggregate(steps, x, undo)
-    gray = F.transform(x, lambda _, j: F.aggregate(F.slice(x, 1, j + 1), F.lit(0), lambda a, v: a.bitwiseXOR(v)))
-
-    def parity(last: Column) -> Column:
-        masks = F.array(*[F.lit(1 << b) for b in range(bits - 1, 0, -1)]) if bits > 1 else F.array().cast("array<int>")
-        return F.aggregate(masks, F.lit(0), lambda t, q: F.when(last.bitwiseAND(q) != 0, t.bitwiseXOR(q - 1)).otherwise(t))
-
-    places = F.array(*[F.struct(F.lit(b).alias("b"), F.lit(i).alias("i")) for b in range(bits - 1, -1, -1) for i in range(n)])
-    packed = F.struct(gray.alias("g"), parity(F.get(gray, F.lit(n - 1))).alias("t"))
-    # One pass over a one-element array binds the coordinates once instead of repeating their expression.
-    return F.get(F.transform(F.array(packed), lambda p: F.aggregate(
-        places, F.lit(0).cast("long"),
-        lambda acc, s: acc * 2 + F.call_function("getbit", F.get(p["g"], s["i"]).bitwiseXOR(p["t"]), s["b"]))), F.lit(0))
+    A cell's number packs its coordinates, the first one lowest.
+    """
+    positions = []
+    for cell in range(1 << bits * dimensions):
+        x = [cell >> bits * i & (1 << bits) - 1 for i in range(dimensions)]
+        for low in [(1 << b) - 1 for b in range(bits - 1, 0, -1)]:
+            for i in range(dimensions):
+                if x[i] & low + 1:
+                    x[0] ^= low
+                else:
+                    swap = (x[0] ^ x[i]) & low
+                    x[0] ^= swap
+                    x[i] ^= swap
+        for i in range(1, dimensions):
+            x[i] ^= x[i - 1]
+        turn = reduce(xor, [(1 << b) - 1 for b in range(1, bits) if x[-1] >> b & 1], 0)
+        positions.append(int("".join(str((v ^ turn) >> b & 1) for b in range(bits - 1, -1, -1) for v in x), 2))
+    return positions
 
 
 def sort_value(df: DataFrame, column: str) -> Column:
@@ -75,7 +70,10 @@ def curve_shards(df: DataFrame, dimensions: list[str], shards: int = 8, order_by
     ]
     kept = other_columns(df, "curve_index", "shard", "slot")
     tie = named(order_by) if order_by else F.hash(*map(named, kept))
-    rows = df.select(F.struct(*map(named, kept)).alias("row"), hilbert_index(cells, bits).alias("curve_index"), tie.alias("tie"))
+    cell = reduce(lambda total, c: total * 2**bits + c, reversed(cells))
+    # One constant array for the whole grid, folded when the query is planned: 4096 cells for three dimensions.
+    along_curve = F.split(F.lit(",".join(map(str, curve_positions(len(dimensions), bits)))), ",").cast("array<bigint>")
+    rows = df.select(F.struct(*map(named, kept)).alias("row"), F.get(along_curve, cell).alias("curve_index"), tie.alias("tie"))
     rows = rows.withColumn("sub_cell", F.pmod(F.xxhash64("tie"), F.lit(SUB_CELLS)))
 
     counts = rows.groupBy("curve_index", "sub_cell").agg(F.count("*").alias("n"))

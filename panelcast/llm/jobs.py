@@ -12,6 +12,7 @@ from panelcast.llm.chat_format import render_conversations
 from panelcast.llm.curve_shards import curve_shards
 from panelcast.llm.decontaminate import find_contamination
 from panelcast.llm.frames import read_corpus
+from panelcast.llm.lattice_links import lattice_links
 from panelcast.llm.page_template import extract_main_text
 from panelcast.llm.personal_data import BASE, find_personal_data, listed
 from panelcast.llm.quality_model import fit_quality_model, is_held_out, score_quality
@@ -85,3 +86,9 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, extracted with its host's deduced template."""
     pages = read_corpus(spark, folder, "pages")
     return extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings with equal labels."""
+    vectors = read_corpus(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    return lattice_links(vectors, least_cosine=0.93).select("vec_id", "n_links", "component_id", "kept")
