@@ -35,7 +35,10 @@ def start_release_stream(
             .parquet(source_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = I.latest_release_values(I.extract_monthly_values(batch))
+        # A workbook may arrive in several files and batches, so every row landed for its series is read again.
+        landed = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(source_dir)
+        touched = batch.select("series_id").distinct()
+        incoming = I.latest_release_values(I.extract_monthly_values(landed.join(touched, "series_id", "left_semi")))
         merged = I.merge_release(current_state(spark, state_root, initial, before=batch_id), incoming)
         if merged.where(F.col("change").isin("new", "revised")).limit(1).count() == 0:
             return

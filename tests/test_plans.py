@@ -52,9 +52,9 @@ def test_plan_has_no_quadratic_or_serial_step(spark, name):
         assert "SinglePartition" not in plan, name
 
 
-def test_global_ranking_only_serialises_per_partition_sizes(spark):
+def test_global_ranking_never_sorts_the_table_in_one_task(spark):
     plan = _plan(analytics.run_history_report(spark, data_dir("sf0.001")))
-    assert "NestedLoopJoin" not in plan and "rangepartitioning" in plan
+    assert "NestedLoopJoin" not in plan and "hashpartitioning(_hour" in plan
 
 
 def test_structured_logs_are_written_by_stream_and_day(spark):
