@@ -16,6 +16,7 @@ from panelcast.llm.lattice_links import lattice_links
 from panelcast.llm.page_template import extract_main_text
 from panelcast.llm.personal_data import BASE, find_personal_data, listed
 from panelcast.llm.quality_model import fit_quality_model, is_held_out, score_quality
+from panelcast.llm.repeated_passages import remove_repeats
 from panelcast.llm.simhash_groups import simhash_groups
 
 
@@ -92,3 +93,11 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and components of all embeddings with equal labels."""
     vectors = read_corpus(spark, folder, "embeddings").select("vec_id", "embedding", "label")
     return lattice_links(vectors, least_cosine=0.93).select("vec_id", "n_links", "component_id", "kept")
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(docs, length=100).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
