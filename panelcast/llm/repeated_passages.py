@@ -22,11 +22,16 @@ from panelcast.llm.induced_sorting import common_prefix_at_least, suffix_array
 #: Windows share an anchor over so many positions; the anchors' strings are the window length less this, plus one.
 REACH = 64
 SHARD_BYTES = 4 << 20
+STRETCH = ("anchor", "start", "windows", "twice")
+Piece = tuple[int, int, int, bytes, int, bool]
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def anchored_stretches(text: str | None, length: int) -> list[dict[str, int]]:
-    """Stretches of windows with the same anchor: the anchor, the first window's byte position and their number."""
+def anchored_stretches(text: str | None, length: int) -> list[dict[str, int | bool]]:
+    """Stretches of windows with the same anchor: the anchor, the first window's byte position and their number.
+
+    ``twice`` tells that the anchor's string stands twice within its reach, so that a stretch can repeat itself.
+    """
     data = np.frombuffer((text or "").encode(), np.uint8)
     if len(data) < length:
         return []
@@ -35,11 +40,19 @@ def anchored_stretches(text: str | None, length: int) -> list[dict[str, int]]:
     least = (sums[gram:] - sums[:-gram]) * powers(pow(FACTOR, -1, 1 << 64), size)[:len(data) - gram + 1]
     least = (least ^ least >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     least ^= least >> np.uint64(29)
-    for step in (1 << k for k in range(REACH.bit_length() - 1)):
+    grams, steps = least, [1 << k for k in range(REACH.bit_length() - 1)]
+    for step in steps:
         least = np.minimum(least[:-step], least[step:])
+    chosen = np.pad(least, REACH - 1)  # for each string, the greatest anchor of the windows that hold it
+    for step in steps:
+        chosen = np.maximum(chosen[:-step], chosen[step:])
+    anchors = np.flatnonzero(chosen == grams)
+    close = (np.diff(anchors) < REACH) & (grams[anchors[1:]] == grams[anchors[:-1]])
     starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     counts = np.diff(np.append(starts, len(least)))
-    return [{"anchor": a, "start": s, "windows": n} for a, s, n in zip(least[starts].view(np.int64).tolist(), starts.tolist(), counts.tolist(), strict=True)]
+    twice = np.isin(least[starts], grams[anchors[1:][close]])
+    columns = (least[starts].view(np.int64), starts, counts, twice)
+    return [dict(zip(STRETCH, row, strict=True)) for row in zip(*(c.tolist() for c in columns), strict=True)]
 
 
 def spans_of(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -47,21 +60,28 @@ def spans_of(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
 
 
-def repeats_in_shard(pieces: list[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[int, int, int]]:
+def repeats_in_shard(pieces: list[Piece], length: int) -> Iterator[tuple[int, int, int]]:
     """Row key and byte range of every window run that also starts earlier.
 
-    A piece is a document's id, a start, the row's key and the bytes. Equal pieces are compared as one.
+    A piece is a document's id, a start, the row's key, the bytes, their anchor and whether they may repeat
+    themselves. Equal pieces are compared as one; where all pieces of an anchor are equal, that settles it.
     """
     first: dict[bytes, tuple[int, int, int]] = {}
-    for doc, start, key, data in sorted(pieces, key=lambda p: p[:2]):
+    kinds: dict[int, list[bytes]] = {}
+    alone = set()
+    for doc, start, key, data, anchor, twice in sorted(pieces, key=lambda p: p[:2]):
         if data not in first:
             first[data] = (doc, start, key)
+            kinds.setdefault(anchor, []).append(data)
+            if not twice:
+                alone.add(data)
         elif first[data] != (doc, start, key):
             yield key, start, start + len(data)
-    if len(first) < 2:
-        sizes = [len(d) for d in first]
-        if not sizes or sizes[0] < length + 1:
-            return
+    for same_anchor in kinds.values():
+        if len(same_anchor) == 1 and same_anchor[0] in alone:
+            del first[same_anchor[0]]
+    if not first:
+        return
     text = np.frombuffer(b"".join([*first, b"\1"]), np.uint8)
     sizes = np.array([len(d) for d in first])
     begins = np.cumsum(sizes) - sizes
@@ -94,13 +114,12 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     kept = other_columns(df, "removed_spans", "kept", text)
     rows = df.select(F.struct(*map(named, kept)).alias("row"), F.xxhash64(named(id_column), named(text)).alias("key"),
                      F.coalesce(named(id_column).cast("long"), F.lit(-(2**63))).alias("doc"), named(text).alias("text"))
-    stretch = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())]))
+    stretch = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("twice", pa.bool_())]))
     stretches = with_computed(rows.select("key", "text"), "text",
                               lambda texts: [pa.array([anchored_stretches(t.as_py(), length) for t in texts], stretch)],
-                              "stretches array<struct<anchor:long,start:int,windows:int>>").select("key", F.inline("stretches"))
-    # A stretch of more windows than the reach holds its anchor's string twice, so it can repeat itself.
-    shared = stretches.groupBy("anchor").agg(F.sum(F.when(F.col("windows") > REACH, 2).otherwise(1)).alias("n")).where("n > 1").select("anchor")
-    suspects = stretches.join(shared, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("stretches"))
+                              "stretches array<struct<anchor:long,start:int,windows:int,twice:boolean>>").select("key", F.inline("stretches"))
+    shared = stretches.groupBy("anchor").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("anchor")
+    suspects = stretches.join(shared, "anchor").groupBy("key").agg(F.collect_list(F.struct(*STRETCH)).alias("stretches"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,13 +129,13 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
                 pieces = [data[s["start"]:s["start"] + s["windows"] + length - 1] for s in found]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([s["anchor"] for s in found], pa.int64()), pa.array([doc] * len(found), pa.int64()),
-                    pa.array([s["start"] for s in found], pa.int32()), pa.array([key] * len(found), pa.int64()), pa.array(pieces, pa.binary())],
-                    names=["anchor", "doc", "start", "key", "piece"])
+                    pa.array([s["start"] for s in found], pa.int32()), pa.array([key] * len(found), pa.int64()), pa.array(pieces, pa.binary()), pa.array([s["twice"] for s in found], pa.bool_())],
+                    names=["anchor", "doc", "start", "key", "piece", "twice"])
 
-    pieces = rows.select("key", "doc", "text").join(suspects, "key").mapInArrow(cut, "anchor long, doc long, start int, key long, piece binary")
+    pieces = rows.select("key", "doc", "text").join(suspects, "key").mapInArrow(cut, "anchor long, doc long, start int, key long, piece binary, twice boolean")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, int, bytes]] = []
+        held: list[Piece] = []
         size, last = 0, None
 
         def found() -> pa.RecordBatch:
@@ -125,11 +144,11 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
                                               names=["key", "start", "end"])
 
         for batch in batches:
-            for anchor, doc, start, key, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for anchor, doc, start, key, piece, twice in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if size >= SHARD_BYTES and anchor != last:
                     yield found()
                     held, size = [], 0
-                held.append((doc, start, key, piece))
+                held.append((doc, start, key, piece, anchor, twice))
                 size, last = size + len(piece), anchor
         yield found()
 
