@@ -26,7 +26,8 @@ from panelcast.llm.frames import with_computed
 
 #: White space as Unicode's White_Space property has it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-PIECES_KEPT = 300_000
+PIECES_KEPT = 150_000
+PARTS_KEPT = 60_000
 LEAF_TOKENS = 1024
 
 
@@ -63,8 +64,8 @@ class ByteBpe:
     def __init__(self, rank_lines: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_lines.splitlines()) if a}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.halves = lru_cache(PIECES_KEPT)(self.encode_bytes)
-        self.meet = lru_cache(PIECES_KEPT)(self._meet)
+        self.halves = lru_cache(PARTS_KEPT)(self.encode_bytes)
+        self.meet = lru_cache(PARTS_KEPT)(self._meet)
         self.piece_ids = lru_cache(PIECES_KEPT)(self._piece_ids)
 
     def merge(self, data: bytes) -> tuple[int, ...]:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows computed at a time, which bounds a task's Python objects.
+SLICE_ROWS = 1000
+
+
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the corpus folder, as stored."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -37,7 +41,7 @@ def with_computed(df: DataFrame, column: str, compute: Callable[[pa.Array], list
     schema = T.StructType([f for f in df.schema if f.name in kept] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, SLICE_ROWS) for whole in batches for i in range(0, whole.num_rows, SLICE_ROWS)):
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *compute(batch.column(len(kept)))], names=schema.names)
 
     return source.mapInArrow(run, schema)

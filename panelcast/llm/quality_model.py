@@ -89,7 +89,7 @@ class WordVectors:
     def pool(self, text: str | None) -> np.ndarray:
         """Mean vector of the text's words, the shares of repeated words and word pairs, and the text's length."""
         if self.known is None:
-            self.known = lru_cache(300_000)(self.row)
+            self.known = lru_cache(100_000)(self.row)
         words = (text or "").split()
         n = len(words)
         if not n:
