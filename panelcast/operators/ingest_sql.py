@@ -81,3 +81,16 @@ UPSERT_OBSERVATIONS_SQL = f"""
 WITH {EXTRACT_CTE}
 SELECT series_id, year, month, value FROM merged
 """
+
+RELEASE_REVISIONS_SQL = f"""
+WITH {EXTRACT_CTE},
+l AS (SELECT path, max(landed_at) AS arrived FROM sheet_rows GROUP BY ALL),
+o AS (
+  SELECT e.*, l.arrived, lag(value) OVER w AS before, row_number() OVER w AS rk, count(*) OVER (PARTITION BY series_id, year, month) AS n
+  FROM extracted e JOIN l USING (path) WINDOW w AS (PARTITION BY series_id, year, month ORDER BY l.arrived, path)
+)
+SELECT series_id, year, month, max(n) AS n_releases, count(*) FILTER (WHERE value <> before) AS n_revisions,
+  max(value) FILTER (WHERE rk = 1) AS first_value, max(value) FILTER (WHERE rk = n) AS last_value,
+  (last_value - first_value) / nullif(first_value, 0) * 100 AS revision_pct, min(arrived) AS first_landed_at, max(arrived) AS last_landed_at
+FROM o GROUP BY series_id, year, month
+"""

@@ -246,3 +246,21 @@ WITH d AS (SELECT stream_id, line_no, arg_min(line, read_at) AS line FROM log_li
 SELECT stream_id, CAST(row_number() OVER (PARTITION BY stream_id ORDER BY line_no DESC) AS INTEGER) AS rank, line_no, line
 FROM d QUALIFY rank <= 50
 """
+
+RUN_LOG_ERRORS_SQL = f"""
+WITH {STITCH_CTE},
+e AS (SELECT * FROM records WHERE level IN ('ERROR', 'CRITICAL', 'FATAL', 'PANIC') AND ts IS NOT NULL),
+m AS (
+  SELECT w.dag_id, w.run_id, e.*, row_number() OVER (PARTITION BY w.dag_id, w.run_id ORDER BY ts, stream_id, line_no, piece) AS rk
+  FROM workflow_runs w JOIN e ON e.ts BETWEEN date_trunc('second', timezone('UTC', w.start_date))
+    AND COALESCE(timezone('UTC', w.end_date), TIMESTAMP '2026-06-01 00:00:00')
+),
+a AS (
+  SELECT dag_id, run_id, count(*) AS n_errors, count(DISTINCT stream_id) AS n_streams, min(ts) AS first_error_at,
+    max(stream_id) FILTER (WHERE rk = 1) AS first_stream, max(message) FILTER (WHERE rk = 1) AS first_message
+  FROM m GROUP BY ALL
+)
+SELECT w.dag_id, w.run_id, w.state, COALESCE(n_errors, 0) AS n_errors, COALESCE(n_streams, 0) AS n_streams,
+  first_error_at, first_stream, first_message
+FROM workflow_runs w LEFT JOIN a USING (dag_id, run_id)
+"""

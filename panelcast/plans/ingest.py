@@ -27,6 +27,10 @@ def detect_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.detect_changes(read_table(spark, base_dir, "observations"), _incoming(spark, base_dir))
 
 
+def release_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.release_revisions(read_table(spark, base_dir, "sheet_rows"))
+
+
 def ingest_release(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.ingest(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "sheet_rows")).select(
         "series_id", "year", "month", "value", "change"

@@ -99,22 +99,24 @@ def run_upsert_prediction(spark: SparkSession, base_dir: str, out_dir: str, sinc
     write_next_state(upsert_prediction(spark, base_dir, since, now), table_path(out_dir, "predictions"), base_dir)
 
 
-def run_append(spark: SparkSession, base_dir: str, new_runs: DataFrame, out_dir: str, max_active: int = 5) -> None:
-    """Append ``new_runs`` as active, cap active runs, write the next runs state under ``out_dir``.
+def run_append(spark: SparkSession, base_dir: str, new_runs: DataFrame, out_dir: str, max_active: int = 5) -> str:
+    """Append ``new_runs`` as active, cap active runs and write the next runs state under ``out_dir``; returns its path.
 
-    A failing cap leaves the appended rows uncapped and reports a warning.
+    If the cap fails, also while writing, the appended rows are written uncapped to a location of their own beside
+    it, and a warning says so.
     """
     import warnings
 
+    from py4j.protocol import Py4JError
+    from pyspark.errors import PySparkException
+
     from panelcast.sources.sinks import write_next_state
     from panelcast.sources.tables import table_path
 
-    stored = _runs(spark, base_dir)
-    appended = stored.unionByName(new_runs.select(*R.RUN_COLUMNS).withColumn("status", F.lit("active")))
+    appended = _runs(spark, base_dir).unionByName(new_runs.select(*R.RUN_COLUMNS).withColumn("status", F.lit("active")))
     try:
-        nxt = R.cap_active_runs(appended, max_active)
-        nxt.limit(1).collect()
-    except Exception as exc:
-        warnings.warn(f"active-run cap failed; runs appended without it: {exc}")
-        nxt = appended
-    write_next_state(nxt.select(*R.RUN_COLUMNS), table_path(out_dir, "runs"), base_dir)
+        capped = R.cap_active_runs(appended, max_active).select(*R.RUN_COLUMNS)
+        return write_next_state(capped, table_path(out_dir, "runs"), base_dir)
+    except (PySparkException, Py4JError) as failure:
+        warnings.warn(f"active-run cap failed; runs appended without it: {failure}", stacklevel=2)
+        return write_next_state(appended.select(*R.RUN_COLUMNS), table_path(out_dir, "runs_uncapped"), base_dir)

@@ -41,6 +41,10 @@ def run_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return SC.run_quality_trend(_t(spark, base_dir, "workflow_runs"), _t(spark, base_dir, "runs"))
 
 
+def run_log_errors(spark: SparkSession, base_dir: str, now: str = NOW) -> DataFrame:
+    return SC.run_log_errors(_t(spark, base_dir, "workflow_runs"), L.stitch_log_records(_t(spark, base_dir, "log_lines")), now)
+
+
 def container_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.container_usage(_t(spark, base_dir, "container_samples"), _t(spark, base_dir, "containers"))
 

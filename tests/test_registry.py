@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from oracle import assert_same, data_dir
+from pyspark.sql import functions as F
 
 from panelcast.operators import registry as R
 from panelcast.operators import registry_sql as Q
@@ -73,3 +74,15 @@ def test_archive_past_target_on_one_day(spark):
     runs = _runs(spark, [(2026, 8, day, 1, 90.0, 1.0, "active"), (2026, 9, day, 2, 90.0, 1.0, "active")])
     got = {r.month: r.status for r in R.archive_past_targets(runs, "2026-09-01").collect()}
     assert got == {8: "archived", 9: "active"}
+
+
+def test_failing_cap_leaves_the_appended_rows(spark, tmp_path, monkeypatch):
+    # A made-up run, and a cap that fails only once its rows are computed.
+    base = data_dir("sf0.001")
+    batch = _runs(spark, [(2026, 8, dt.datetime(2026, 8, 20, 9), 1, 90.0, 1.0, "active")]).withColumn("run_id", F.lit(-1).cast("bigint"))
+    stored = J._runs(spark, base).count()
+    monkeypatch.setattr(R, "cap_active_runs", lambda runs, n: runs.withColumn("status", F.raise_error(F.lit("made-up failure")).cast("string")))
+    with pytest.warns(UserWarning, match="cap failed"):
+        path = J.run_append(spark, base, batch, str(tmp_path))
+    written = spark.read.parquet(path)
+    assert written.count() == stored + 1 and written.where("run_id = -1").first().status == "active"

@@ -18,6 +18,7 @@ CASES = [
     ("detect_changes", JI.detect_changes, QI.DETECT_CHANGES_SQL),
     ("ingest_release", JI.ingest_release, QI.INGEST_RELEASE_SQL),
     ("upsert_observations", JI.upsert_observations, QI.UPSERT_OBSERVATIONS_SQL),
+    ("release_revisions", JI.release_revisions, QI.RELEASE_REVISIONS_SQL),
     ("run_durations", J.run_durations, Q.RUN_DURATIONS_SQL),
     ("recent_scheduler_runs", J.recent_scheduler_runs, Q.RECENT_SCHEDULER_RUNS_SQL),
     ("task_state_counts", J.task_state_counts, Q.TASK_STATE_COUNTS_SQL),
@@ -31,6 +32,7 @@ CASES = [
     ("stitch_log_records", J.stitch_log_records, Q.STITCH_LOG_RECORDS_SQL),
     ("log_level_histogram", J.log_level_histogram, Q.LOG_LEVEL_HISTOGRAM_SQL),
     ("tail_logs", J.tail_logs, Q.TAIL_LOGS_SQL),
+    ("run_log_errors", J.run_log_errors, Q.RUN_LOG_ERRORS_SQL),
 ]
 
 
@@ -80,3 +82,16 @@ def test_interval_boundary_with_write_buffer(spark):
         "series_id STRING, framework STRING, model STRING, run_timestamp TIMESTAMP_NTZ, r2 DOUBLE, rmse DOUBLE")
     out = SC.attribute_runs(wr, runs, "2026-06-01 00:00:00").collect()[0]
     assert (out.n_matched, out.automl_model) == (1, "A")
+
+
+def test_open_runs_join_hours_not_model_runs(spark):
+    # Made-up: 50 scheduler runs left open for ten days, during which 20,000 model runs happened.
+    wr = spark.range(50).selectExpr("'d' AS dag_id", "string(id) AS run_id", "TIMESTAMP'2024-01-01 00:30:00Z' AS start_date",
+                                    "CAST(NULL AS TIMESTAMP) AS end_date")
+    runs = spark.range(20_000).selectExpr(
+        "string(id) AS series_id", "'automl' AS framework", "'M' || id AS model", "90D - id AS r2", "1D AS rmse",
+        "TIMESTAMP_NTZ'2024-01-02 00:00:00' + make_dt_interval(0, 0, 0, id % 600000) AS run_timestamp")
+    spans = SC.lifetimes(wr, "2024-01-11 00:30:00", 10)
+    assert spans.count() == 50 * 241 and spans.where("NOT _whole").count() == 100
+    out = SC.attribute_runs(wr, runs, "2024-01-11 00:30:00").collect()
+    assert len(out) == 50 and {(r.n_matched, r.automl_model) for r in out} == {(20_000, "M0")}
