@@ -15,6 +15,7 @@ import os
 import re
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -29,6 +30,11 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 PIECES_KEPT = 150_000
 PARTS_KEPT = 60_000
 LEAF_TOKENS = 1024
+#: Bytes up to which a part of a piece is merged directly instead of by halves.
+LEAF_BYTES = 16
+#: Bytes up to which scanning all pairs for the lowest rank beats keeping them in a heap.
+SCANNED_BYTES = 64
+NO_RANK = sys.maxsize
 
 
 ASTRAL = re.compile("[\U00010000-\U0010ffff]")
@@ -70,6 +76,8 @@ class ByteBpe:
 
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Plain BPE of a short window: merge the pair of lowest rank, leftmost first, until none is left."""
+        if len(data) <= SCANNED_BYTES:
+            return self.merge_scanning(data)
         ranks, n = self.ranks, len(data)
         ends = list(range(1, n + 1))  # part i is data[i:ends[i]]
         before = list(range(-1, n - 1))
@@ -91,6 +99,20 @@ class ByteBpe:
                 heapq.heappush(queue, (rank, j, end))
         return tuple(ranks[data[i:ends[i]]] for i in range(n) if alive[i])
 
+    def merge_scanning(self, data: bytes) -> tuple[int, ...]:
+        rank = self.ranks.get
+        parts = [data[i:i + 1] for i in range(len(data))]
+        pairs = [rank(data[i:i + 2], NO_RANK) for i in range(len(data) - 1)]
+        while pairs and (least := min(pairs)) < NO_RANK:
+            i = pairs.index(least)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], NO_RANK)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], NO_RANK)
+        return tuple(map(self.ranks.__getitem__, parts))
+
     def _meet(self, left: int, right: int) -> tuple[int, ...]:
         """Encoding of two tokens' joint text: the same two tokens if they stand side by side."""
         return self.merge(self.tokens[left] + self.tokens[right])
@@ -113,15 +135,17 @@ class ByteBpe:
         """Encoding of one piece: itself if it is a token, else the join of its halves' encodings."""
         if (rank := self.ranks.get(data)) is not None:
             return (rank,)
+        if len(data) <= LEAF_BYTES:
+            return self.merge_scanning(data)
         middle = len(data) // 2
         half = self.halves if len(data) < 32 else self.encode_bytes
-        return self.join(half(data[:middle]), half(data[middle:])) if data else ()
+        return self.join(half(data[:middle]), half(data[middle:]))
 
     def _piece_ids(self, piece: str) -> bytes:
-        return np.array(self.encode_bytes(piece.encode()), "<i4").tobytes()
+        return array("i", self.encode_bytes(piece.encode())).tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        """Token ids of a text as packed little-endian 32-bit numbers."""
+        """Token ids of a text as packed 32-bit numbers."""
         text = text or ""
         pieces = splitter(sys.maxunicode if ASTRAL.search(text) else 0xFFFF).findall(text)
         short = self.piece_ids
