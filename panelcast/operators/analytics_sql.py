@@ -165,3 +165,26 @@ SELECT run_id, row_number() OVER (ORDER BY run_timestamp DESC, run_id DESC) AS r
   {_fmt_count("mae", "en")} AS mae_en, {_fmt_count("mae", "de")} AS mae_de
 FROM l
 """
+
+ORDERED_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM runs),
+lists AS (
+  SELECT 'history' AS list, series_id, row_number() OVER (PARTITION BY series_id ORDER BY year, month) AS position,
+    make_date(year, CAST(month AS INTEGER), 1) AS period, value, NULL::VARCHAR AS framework, NULL::VARCHAR AS model,
+    NULL::TIMESTAMP AS run_timestamp, NULL::BIGINT AS run_id
+  FROM observations
+  UNION ALL
+  SELECT 'forecasts_by_target', series_id,
+    row_number() OVER (PARTITION BY series_id ORDER BY target_date, framework, year, CAST(month AS INTEGER)),
+    make_date(year, CAST(month AS INTEGER), 1), prediction, framework, model, run_timestamp, NULL FROM predictions
+  UNION ALL
+  SELECT 'forecasts_by_run', series_id,
+    row_number() OVER (PARTITION BY series_id ORDER BY run_timestamp DESC, framework, year, CAST(month AS INTEGER)),
+    make_date(year, CAST(month AS INTEGER), 1), prediction, framework, model, run_timestamp, NULL FROM predictions
+  UNION ALL
+  SELECT status || '_runs', series_id,
+    row_number() OVER (PARTITION BY series_id, status ORDER BY run_timestamp DESC, run_id DESC),
+    make_date(year, CAST(month AS INTEGER), 1), prediction, framework, model, run_timestamp, run_id FROM r
+)
+SELECT * FROM lists
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import analytics as A
 from panelcast.operators import registry as R
 from panelcast.operators import reports as RP
+from panelcast.sources.sinks import write_next_state
 from panelcast.sources.tables import read_table
 
 YOY_CUTOFF = "2021-05-01"
@@ -80,3 +81,15 @@ def model_family(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_history_report(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = _t(spark, base_dir, "runs").dropDuplicates(["run_id"])
     return RP.run_history_report(runs)
+
+
+def ordered_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs = R.distinct_runs(_t(spark, base_dir, "runs"))
+    return RP.ordered_history(_t(spark, base_dir, "observations"), _t(spark, base_dir, "predictions"), runs)
+
+
+def write_ordered_history(spark: SparkSession, base_dir: str, out_path: str) -> str:
+    """Write the lists so that their rows are stored in reading order, within and across files."""
+    keys = ["list", "series_id", "position"]
+    rows = ordered_history(spark, base_dir).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return write_next_state(rows, out_path, base_dir)

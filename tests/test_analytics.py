@@ -24,6 +24,7 @@ CASES = [
     ("change_signal", J.change_signal, Q.CHANGE_SIGNAL_SQL),
     ("model_family", J.model_family, Q.MODEL_FAMILY_SQL),
     ("run_history_report", J.run_history_report, Q.RUN_HISTORY_REPORT_SQL),
+    ("ordered_history", J.ordered_history, Q.ORDERED_HISTORY_SQL),
 ]
 
 
