@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.models import fitting as M
+from panelcast.models import pooled as P
 from panelcast.operators import features as FE
 from panelcast.operators.metrics import metric_columns
 from panelcast.plans.series import TARGET_MONTH, repaired_series
+from panelcast.sources.sinks import write_next_state
 
+PANEL_CUTOFF = "2020-01-01"
 ALL_CANDIDATES = [
     "Ridge", "Lasso", "ElasticNet", "KNeighborsRegressor", "SVR", "DecisionTreeRegressor", "RandomForestRegressor",
     "ExtraTreesRegressor", "GradientBoostingRegressor", "AdaBoostRegressor", "SGDRegressor",
@@ -84,6 +87,25 @@ def evaluate_candidates(
     return board.select("series_id", "model", "status", "r2", "rmse", "mae", "prediction", "rank")
 
 
+def forecast_panel(spark: SparkSession, base_dir: str, target_month: str = TARGET_MONTH, cutoff: str = PANEL_CUTOFF) -> DataFrame:
+    """Forecasts of a tree, a forest and a boosted model, each trained once on all series together."""
+    rows = P.panel_rows(repaired_series(spark, base_dir), target_month, cutoff)
+    return P.forecast_rows(rows, P.fit_panel(rows)).drop("label")
+
+
+def run_forecast_panel(
+    spark: SparkSession, base_dir: str, out_dir: str, target_month: str = TARGET_MONTH, cutoff: str = PANEL_CUTOFF
+) -> DataFrame:
+    """Fit the pooled models, save them and their leaderboard under ``out_dir``, and return the forecasts."""
+    rows = P.panel_rows(repaired_series(spark, base_dir), target_month, cutoff)
+    fitted = P.fit_panel(rows)
+    for name, model in fitted.items():
+        model.save(f"{out_dir}/models/{name}")
+    forecasts = P.forecast_rows(rows, fitted)
+    write_next_state(P.panel_leaderboard(forecasts), f"{out_dir}/leaderboard", base_dir)
+    return forecasts.drop("label")
+
+
 def impute_mean(spark: SparkSession, base_dir: str, target_month: str = TARGET_MONTH) -> DataFrame:
     """Target-row features per series, missing ones filled with the series' training means."""
     raw = model_frame(spark, base_dir, target_month, impute=False)

@@ -11,6 +11,8 @@ from panelcast.operators import scheduler as SC
 from panelcast.sources.tables import read_table
 
 NOW = "2026-06-01 00:00:00"
+#: Log lines whose records share a file; a busy stream's day is split over tasks by it.
+LINES_PER_FILE = 1_000_000
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -74,7 +76,9 @@ def structure_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_structured_logs(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write structured records partitioned by stream and day (records without a time go to day NULL)."""
-    structure_logs(spark, base_dir).write.mode("errorifexists").partitionBy("stream_id", "day").parquet(out_path)
+    records = structure_logs(spark, base_dir)
+    records = records.repartition("stream_id", "day", F.floor(F.col("line_no") / LINES_PER_FILE))
+    records.write.mode("errorifexists").partitionBy("stream_id", "day").parquet(out_path)
 
 
 def tail_logs(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
