@@ -31,10 +31,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group; repeated rows of it count once."""
-    groups = simhash_groups(docs.select("doc_id", "text"), shingle=3, max_distance=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of every near-duplicate group: the smallest id, null ids last, then the smallest hash of the text.
+
+    These make up each row's place, which is never null and stands for the id, so groups without ids stay apart.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), F.xxhash64(*docs.columns).alias("row"))
+    groups = simhash_groups(docs.select("text", place.alias("place")), "place", shingle=3, max_distance=2)
+    first = groups.select(F.col("component_id").alias("place")).distinct()
+    return docs.withColumn("place", place).join(first, "place", "left_semi").dropDuplicates(["place"]).drop("place")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from panelcast.llm.byte_bpe import decode_ids, encode_texts
 from panelcast.llm.chat_format import render_conversations
 from panelcast.llm.curve_shards import curve_shards
@@ -59,9 +60,18 @@ def test_simhash_links_by_full_distance(spark, docs):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
-def test_repeats_are_removed_as_by_brute_force(docs):
+def test_one_row_of_every_near_copy_group_stays(spark):
+    red, blue, green = (" ".join(WORDS[i:i + 6]) for i in (0, 6, 12))
+    rows = [(None, red, "a"), (None, blue, "a"), (None, blue, "b"), (7, green, "a"), (7, LONG, "a"), (7, LONG, "a"), (9, green, "a"), (None, LONG, "a"), (None, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = keep_one_of_each_group(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted([(None, red), (None, blue), (7, green), (7, LONG), (None, None)], key=str)
+
+
+def without_repeats(rows):
     seen, expected = set(), {}
-    for doc, text in sorted({(r[0] or 0, r[1] or "") for r in ROWS}):
+    for doc, text in sorted({(r[0] or 0, r[1] or "") for r in rows}):
         data = text.encode()
         gone = bytearray(len(data))
         for i in range(len(data) - 99):
@@ -69,6 +79,11 @@ def test_repeats_are_removed_as_by_brute_force(docs):
                 gone[i:i + 100] = b"\1" * 100
             seen.add(data[i:i + 100])
         expected[doc] = bytes(c for c, g in zip(data, gone, strict=True) if not g)
+    return expected
+
+
+def test_repeats_are_removed_as_by_brute_force(docs):
+    expected = without_repeats(ROWS)
     got = remove_repeats(docs.withColumnRenamed("lang", "kept")).collect()
     assert len(got) == len(ROWS) and all(bytes(r.kept) == expected[r.doc_id or 0] for r in got)
     assert remove_repeats(docs.limit(0)).count() == 0
