@@ -47,7 +47,7 @@ def anchored_stretches(text: str | None, length: int) -> list[dict[str, int | bo
     for step in steps:
         chosen = np.maximum(chosen[:-step], chosen[step:])
     anchors = np.flatnonzero(chosen == grams)
-    close = (np.diff(anchors) < REACH) & (grams[anchors[1:]] == grams[anchors[:-1]])
+    close = (np.diff(anchors) <= REACH) & (grams[anchors[1:]] == grams[anchors[:-1]])
     starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     counts = np.diff(np.append(starts, len(least)))
     twice = np.isin(least[starts], grams[anchors[1:][close]])

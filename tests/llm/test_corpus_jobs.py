@@ -1,5 +1,8 @@
 """Operators on small made-up tables with nulls, empty and repeated rows, ties and clashing column names."""
 
+import random
+from string import ascii_letters
+
 import pytest
 
 from corpus_pipeline import keep_one_of_each_group
@@ -89,6 +92,14 @@ def test_repeats_are_removed_as_by_brute_force(docs):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_of_every_length_are_removed(spark):
+    letters = random.Random(5)
+    rows = [(n, ("".join(letters.choices(ascii_letters, k=n - 1)) + "\n") * (640 // n + 1)) for n in range(1, 131)]
+    expected = without_repeats(rows)
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == expected
+
+
 def test_benchmark_passages_and_personal_data_go(spark, docs):
     items = spark.createDataFrame([("i", " ".join(WORDS[:12])), (None, None)], "item_id string, text string")
     clean = {r.doc_id: r.text for r in remove_contamination(docs, items).collect()}
