@@ -3,27 +3,33 @@
 Every window of ``length`` bytes has an anchor, the smallest hash of the shorter strings inside it, so equal
 windows have equal anchors wherever they stand. Stretches of text whose anchor occurs once can't hold a repeat;
 the others are dealt to shards by anchor. A shard's suffix array, made by induced sorting, brings equal windows
-together, and all but the earliest are removed from their documents.
+together, and all but the earliest are removed from their documents. An anchor with more text than a shard
+holds, such as the edge of a passage that many documents share, is dealt to several shards; what is first in one
+of them is then compared across them, window by window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontaminate import FACTOR, powers
 from panelcast.llm.frames import named, other_columns, with_computed
 from panelcast.llm.induced_sorting import common_prefix_at_least, suffix_array
+from panelcast.session import cut_lineage
 
 #: Windows share an anchor over so many positions; the anchors' strings are the window length less this, plus one.
 REACH = 64
 SHARD_BYTES = 4 << 20
 STRETCH = ("anchor", "start", "windows", "twice")
-Piece = tuple[int, int, int, bytes, int, bool]
+Piece = tuple[int, int, int, bytes, int, bool, bool]
+Found = tuple[int, int, int, int, bytes | None]
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -60,23 +66,27 @@ def spans_of(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
 
 
-def repeats_in_shard(pieces: list[Piece], length: int) -> Iterator[tuple[int, int, int]]:
-    """Row key and byte range of every window run that also starts earlier.
+def repeats_in_shard(pieces: list[Piece], length: int) -> Iterator[Found]:
+    """Row key, byte range and document of every window run that also starts earlier.
 
-    A piece is a document's id, a start, the row's key, the bytes, their anchor and whether they may repeat
-    themselves. Equal pieces are compared as one; where all pieces of an anchor are equal, that settles it.
+    A piece is a document's id, a start, the row's key, the bytes, their anchor, whether they may repeat
+    themselves and whether other shards hold pieces of that anchor. Equal pieces are compared as one; where all
+    pieces of an anchor are equal, that settles it. Windows that other shards may hold too follow one by one, with
+    a digest of their bytes, unless they start earlier in this shard.
     """
     first: dict[bytes, tuple[int, int, int]] = {}
     kinds: dict[int, list[bytes]] = {}
-    alone = set()
-    for doc, start, key, data, anchor, twice in sorted(pieces, key=lambda p: p[:2]):
+    alone, spread = set(), set()
+    for doc, start, key, data, anchor, twice, split in sorted(pieces, key=lambda p: p[:3]):
         if data not in first:
             first[data] = (doc, start, key)
             kinds.setdefault(anchor, []).append(data)
-            if not twice:
+            if split:
+                spread.add(data)
+            elif not twice:
                 alone.add(data)
         elif first[data] != (doc, start, key):
-            yield key, start, start + len(data)
+            yield key, start, start + len(data), doc, None
     for same_anchor in kinds.values():
         if len(same_anchor) == 1 and same_anchor[0] in alone:
             del first[same_anchor[0]]
@@ -97,9 +107,12 @@ def repeats_in_shard(pieces: list[Piece], length: int) -> Iterator[tuple[int, in
     again = np.concatenate(([False], group[ranked][1:] == group[ranked][:-1]))
     repeated = np.zeros(len(text), bool)
     repeated[order[ranked[again]]] = True
-    for (_, start, key), begin, size in zip(first.values(), begins.tolist(), sizes.tolist(), strict=True):
+    for (data, (doc, start, key)), begin, size in zip(first.items(), begins.tolist(), sizes.tolist(), strict=True):
         for a, b in spans_of(repeated[begin:begin + size]):
-            yield key, start + a, start + b + length - 1
+            yield key, start + a, start + b + length - 1, doc, None
+        if data in spread:
+            for a in np.flatnonzero(~repeated[begin:begin + size - length + 1]).tolist():
+                yield key, start + a, start + a + length, doc, xxhash.xxh3_128_digest(data[a:a + length])
 
 
 def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -118,8 +131,10 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     stretches = with_computed(rows.select("key", "text"), "text",
                               lambda texts: [pa.array([anchored_stretches(t.as_py(), length) for t in texts], stretch)],
                               "stretches array<struct<anchor:long,start:int,windows:int,twice:boolean>>").select("key", F.inline("stretches"))
-    shared = stretches.groupBy("anchor").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("anchor")
-    suspects = stretches.join(shared, "anchor").groupBy("key").agg(F.collect_list(F.struct(*STRETCH)).alias("stretches"))
+    shared = stretches.groupBy("anchor").agg(
+        F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"),
+        (F.sum(F.col("windows") + length - 1) / SHARD_BYTES + 1).cast("int").alias("shards")).where("n > 1").select("anchor", "shards")
+    suspects = stretches.join(shared, "anchor").groupBy("key").agg(F.collect_list(F.struct(*STRETCH, "shards")).alias("stretches"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,30 +144,37 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
                 pieces = [data[s["start"]:s["start"] + s["windows"] + length - 1] for s in found]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([s["anchor"] for s in found], pa.int64()), pa.array([doc] * len(found), pa.int64()),
-                    pa.array([s["start"] for s in found], pa.int32()), pa.array([key] * len(found), pa.int64()), pa.array(pieces, pa.binary()), pa.array([s["twice"] for s in found], pa.bool_())],
-                    names=["anchor", "doc", "start", "key", "piece", "twice"])
+                    pa.array([s["start"] for s in found], pa.int32()), pa.array([key] * len(found), pa.int64()), pa.array(pieces, pa.binary()), pa.array([s["twice"] for s in found], pa.bool_()),
+                    pa.array([s["shards"] > 1 for s in found], pa.bool_()), pa.array([(key + s["start"]) % s["shards"] for s in found], pa.int32())],
+                    names=["anchor", "doc", "start", "key", "piece", "twice", "split", "shard"])
 
-    pieces = rows.select("key", "doc", "text").join(suspects, "key").mapInArrow(cut, "anchor long, doc long, start int, key long, piece binary, twice boolean")
+    pieces = rows.select("key", "doc", "text").join(suspects, "key").mapInArrow(cut, "anchor long, doc long, start int, key long, piece binary, twice boolean, split boolean, shard int")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Piece] = []
         size, last = 0, None
 
-        def found() -> pa.RecordBatch:
-            columns = list(zip(*repeats_in_shard(held, length), strict=True)) or [(), (), ()]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                                              names=["key", "start", "end"])
+        def found() -> Iterator[pa.RecordBatch]:
+            types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+            for some in batched(repeats_in_shard(held, length), 50_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)],
+                                                 names=["key", "start", "end", "doc", "window"])
 
         for batch in batches:
-            for anchor, doc, start, key, piece, twice in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= SHARD_BYTES and anchor != last:
-                    yield found()
+            for anchor, doc, start, key, piece, twice, split, shard in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if size >= SHARD_BYTES and (anchor, shard) != last:
+                    yield from found()
                     held, size = [], 0
-                held.append((doc, start, key, piece, anchor, twice))
-                size, last = size + len(piece), anchor
-        yield found()
-
-    ranges = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "key long, start int, end int")
+                held.append((doc, start, key, piece, anchor, twice, split))
+                size, last = size + len(piece), (anchor, shard)
+        yield from found()
+
+    dealt = pieces.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
+    found = cut_lineage(dealt.mapInArrow(search, "key long, start int, end int, doc long, window binary"))
+    # A window comes at most once from each shard, so none has many rows here.
+    earlier = F.lag("key").over(Window.partitionBy("window").orderBy("doc", "start", "key"))
+    again = found.where("window IS NOT NULL").select("key", "start", "end", earlier.alias("earlier")).where("earlier IS NOT NULL")
+    ranges = found.where("window IS NULL").select("key", "start", "end").union(again.select("key", "start", "end"))
     by_row = ranges.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
 
     def finish(batch: pa.StructArray) -> list[pa.Array]:

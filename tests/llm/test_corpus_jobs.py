@@ -6,6 +6,7 @@ from string import ascii_letters
 import pytest
 
 from corpus_pipeline import keep_one_of_each_group
+from panelcast.llm import repeated_passages
 from panelcast.llm.byte_bpe import decode_ids, encode_texts
 from panelcast.llm.chat_format import render_conversations
 from panelcast.llm.curve_shards import curve_shards
@@ -100,6 +101,23 @@ def test_repeated_lines_of_every_length_are_removed(spark):
     assert {r.doc_id: bytes(r.kept) for r in got} == expected
 
 
+def test_a_widely_shared_passage_is_dealt_to_several_shards(spark, monkeypatch):
+    search = repeated_passages.repeats_in_shard
+
+    def bounded(pieces, length):
+        assert sum(len(p[3]) for p in pieces) < 12_000
+        return search(pieces, length)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(repeated_passages, "repeats_in_shard", bounded)
+    letters = random.Random(6)
+    around = lambda: "".join(letters.choices(ascii_letters, k=150))
+    rows = [(n, around() + LONG[:300] + around()) for n in range(200)]
+    expected = without_repeats(rows)
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == expected
+
+
 def test_benchmark_passages_and_personal_data_go(spark, docs):
     items = spark.createDataFrame([("i", " ".join(WORDS[:12])), (None, None)], "item_id string, text string")
     clean = {r.doc_id: r.text for r in remove_contamination(docs, items).collect()}
