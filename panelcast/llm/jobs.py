@@ -84,7 +84,7 @@ def find_private_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Main text of every web page, extracted with its host's deduced template."""
+    """Main text of every web page, without what all pages of its host repeat."""
     pages = read_corpus(spark, folder, "pages")
     return extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 

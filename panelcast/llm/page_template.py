@@ -1,16 +1,14 @@
-"""Main text of web pages from templates deduced by equivalence classes of markup tokens.
+"""Main text of web pages, without the texts that every page of a host repeats.
 
-Pages of a host come from a few templates. Markup tokens (opening and closing tags in their role, the section
-they stand in) whose numbers of occurrences agree on every page of the host form an equivalence class. Classes
-of at least two tokens make up the host's template; each token carries the kind of slot that follows it, by the
-vote of all pages. A page's main text is what fills the article slots between its template tokens.
+Each page's markup tells its sections: asides (menus, adverts, forms and the like), articles and the rest. Text
+blocks that stand on every page of a host belong to the host's template, whatever their elements are called. A
+page's main text is what its article sections, or without those the rest, hold besides the template.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 
 import pyarrow as pa
 import xxhash
@@ -34,6 +32,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Templates of all hosts up to this size are sent to every task; larger ones are joined by host.
 BROADCAST_BYTES = 32 << 20
+#: Fewer different pages don't tell a host's template from texts that happen to agree.
+LEAST_PAGES = 3
 
 
 def is_aside(tag: str, attributes: str) -> bool:
@@ -78,18 +78,25 @@ def markup_tokens(page: str) -> list[tuple[int, int, str, str, bool]]:
     return tokens
 
 
-def count_tokens(batch: pa.StructArray) -> list[pa.Array]:
-    """Per page, each role token with a hash of its count on the page and the section that follows it most often."""
-    out = []
-    for page in batch.field(0).to_pylist():
-        tokens = [t for t in markup_tokens(page or "") if t[2]]
-        counts = Counter(t[2] for t in tokens)
-        after = Counter((t[2], t[3]) for t in tokens)
-        key = xxhash.xxh64_intdigest((page or "").encode())
-        out.append([{"token": t, "mark": xxhash.xxh64_intdigest(f"{n}", key) - (1 << 63), "aside": after[t, "aside"],
-                     "article": after[t, "article"], "page": after[t, "page"]} for t, n in counts.items()])
-    fields = [("token", pa.string()), ("mark", pa.int64()), ("aside", pa.int64()), ("article", pa.int64()), ("page", pa.int64())]
-    return [pa.array(out, pa.list_(pa.struct(fields)))]
+def text_blocks(page: str | None) -> list[str]:
+    """Texts of the article sections, or of all sections beside the asides where the page has no article.
+
+    Character references are decoded and white space becomes one space; inline elements don't end a block.
+    """
+    page = page or ""
+    blocks: dict[str, list[list[str]]] = {"aside": [[]], "article": [[]], "page": [[]]}
+    last, section = 0, "page"
+    for start, end, _, following, breaks in [*markup_tokens(page), (len(page), len(page), "", "", True)]:
+        blocks[section][-1].append(page[last:start])
+        if breaks:
+            blocks[section].append([])
+        last, section = end, following
+    texts = {kind: [" ".join(html.unescape("".join(b)).split()) for b in blocks[kind]] for kind in ("article", "page")}
+    return [t for t in texts["article"] if t] or [t for t in texts["page"] if t]
+
+
+def block_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
 
 
 def host_of(url: Column) -> Column:
@@ -98,40 +105,23 @@ def host_of(url: Column) -> Column:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Template of every host: ``host`` and ``template``, a map from role token to the kind of slot after it.
+    """Template of every host that has one: ``host`` and ``template``, hashes of the blocks on all its pages.
 
-    ``pages`` has host and html. Tokens form a class if their occurrence vectors over the host's pages are
-    equal; the vectors are compared as the exclusive or of a hash for each page and count.
+    ``pages`` has host and html; pages without any markup or text don't count.
     """
-    counted = with_computed(pages.select("host", F.struct("html").alias("page")), "page", count_tokens,
-                            "tokens array<struct<token:string,mark:long,aside:long,article:long,page:long>>").drop("page")
-    rows = counted.select("host", F.inline("tokens"))
-    vectors = rows.groupBy("host", "token").agg(
-        F.bit_xor("mark").alias("vector"), F.count("*").alias("pages"), *[F.sum(s).alias(s) for s in ("aside", "article", "page")])
-    slot = F.when(F.col("aside") > F.col("article") + F.col("page"), "aside").when(F.col("article") >= F.col("page"), "article").otherwise("page")
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("token", slot.alias("slot"))).alias("tokens"))
-    valid = classes.where(F.size("tokens") > 1)
-    merged = valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-    return merged.select("host", F.map_from_entries("tokens").alias("template"))
-
-
-def main_text(page: str | None, template: dict[str, str]) -> str:
-    """Text of the article slots, or of all slots beside the asides where the page has no article.
-
-    Character references are decoded, white space within a block becomes one space, blocks are joined by one.
-    """
-    page = page or ""
-    kinds: dict[str, list[str]] = {"aside": [], "article": [], "page": []}
-    last, slot = 0, "page"
-    for start, end, token, section, breaks in [*markup_tokens(page), (len(page), len(page), "", "", True)]:
-        kinds[slot].append(page[last:start])
-        if breaks:
-            kinds[slot].append("\n")
-        last = end
-        if token:
-            slot = template.get(token, section)
-    text = "".join(kinds["article"]) if "".join(kinds["article"]).strip() else "".join(kinds["page"])
-    return " ".join(html.unescape(text).split())
+    filled = pages.where(F.length("html") > 0).select("host", "html")
+    hosts = filled.groupBy("host", F.xxhash64("html").alias("page")).agg(F.count("*").alias("copies")).groupBy("host").agg(
+        F.count("*").alias("different"), F.sum("copies").alias("pages")).where(F.col("different") >= LEAST_PAGES)
+    hashed = with_computed(filled, "html", lambda texts: [pa.array([list({block_hash(b) for b in text_blocks(t.as_py())}) for t in texts], pa.list_(pa.int64()))],
+                           "blocks array<long>")
+    counted = hashed.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").agg(F.count("*").alias("pages")).where("pages > 1")
+    return counted.join(hosts, ["host", "pages"]).groupBy("host").agg(F.collect_list("block").alias("template"))
+
+
+def main_text(page: str | None, template: set[int]) -> str:
+    """The page's text blocks besides the template's, joined by a space; all of them if nothing else is left."""
+    blocks = text_blocks(page)
+    return " ".join([b for b in blocks if block_hash(b) not in template] or blocks)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -146,7 +136,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     joined = rows.join(F.broadcast(templates) if size <= BROADCAST_BYTES else templates, "host", "left")
 
     def compute(batch: pa.StructArray) -> list[pa.Array]:
-        return [pa.array([main_text(h, dict(t or ())) for h, t in zip(batch.field(0).to_pylist(), batch.field(1).to_pylist(), strict=True)], pa.string())]
+        return [pa.array([main_text(h, set(t or ())) for h, t in zip(batch.field(0).to_pylist(), batch.field(1).to_pylist(), strict=True)], pa.string())]
 
     done = with_computed(joined.select("row", F.struct("html", "template").alias("page")), "page", compute, "text string")
     return done.select(*[F.col("row")[c].alias(c) for c in kept], "text")

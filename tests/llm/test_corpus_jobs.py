@@ -139,6 +139,14 @@ def test_pages_of_a_host_are_extracted(spark):
     assert got == {0: "text 0", 1: "text 1", 2: "text 2", 3: "", 4: ""}
 
 
+def test_texts_on_every_page_of_a_host_go_and_links_end_no_text(spark):
+    page = ('<body><nav><a class="menu">m</a><a class="menu">n</a></nav><div class="zone7">All rights reserved</div>'
+            '<p>See <a class="related">this</a> for details {}.</p></body>')
+    rows = [(i, "http://h/x", page.format(i)) for i in range(4)] + [(4, "http://other/x", page.format(4))]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"See for details {i}." for i in range(4)} | {4: "All rights reserved See for details 4."}
+
+
 def test_quality_model_tells_noise_from_prose(spark):
     good = [" ".join(WORDS[(i * k) % 20] for k in range(1, 30)) for i in range(1, 120)]
     bad = [" ".join(w.upper() + "!!" for w in t.split()) for t in good]
