@@ -11,7 +11,7 @@ of them is then compared across them, window by window.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -151,23 +151,24 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     pieces = rows.select("key", "doc", "text").join(suspects, "key").mapInArrow(cut, "anchor long, doc long, start int, key long, piece binary, twice boolean, split boolean, shard int")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Piece] = []
-        size, last = 0, None
-
-        def found() -> Iterator[pa.RecordBatch]:
+        def found(held: list[Piece]) -> Iterator[pa.RecordBatch]:
             types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
             for some in batched(repeats_in_shard(held, length), 50_000):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)],
                                                  names=["key", "start", "end", "doc", "window"])
 
-        for batch in batches:
-            for anchor, doc, start, key, piece, twice, split, shard in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= SHARD_BYTES and (anchor, shard) != last:
-                    yield from found()
-                    held, size = [], 0
-                held.append((doc, start, key, piece, anchor, twice, split))
-                size, last = size + len(piece), (anchor, shard)
-        yield from found()
+        held: list[Piece] = []
+        size = 0
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, same in groupby(rows, key=lambda r: (r[0], r[7])):
+            more = [(doc, start, key, piece, anchor, twice, split) for anchor, doc, start, key, piece, twice, split, _ in same]
+            grown = sum(len(p[3]) for p in more)
+            if held and size + grown > SHARD_BYTES:
+                yield from found(held)
+                held, size = [], 0
+            held += more
+            size += grown
+        yield from found(held)
 
     dealt = pieces.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
     found = cut_lineage(dealt.mapInArrow(search, "key long, start int, end int, doc long, window binary"))
