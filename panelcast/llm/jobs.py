@@ -18,6 +18,8 @@ from panelcast.llm.personal_data import BASE, find_personal_data, listed
 from panelcast.llm.quality_model import fit_quality_model, is_held_out, score_quality
 from panelcast.llm.repeated_passages import remove_repeats
 from panelcast.llm.simhash_groups import simhash_groups
+from panelcast.llm.token_alignment import align_tokens, weigh_links
+from panelcast.llm.token_counts import count_tokens
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +103,18 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return remove_repeats(docs, length=100).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual the matches are in the corpus."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    groups = F.when(F.col("n_a") > 0, F.sha2("token_groups", 256)).otherwise("")
+    aligned = align_tokens(docs).withColumn("groups_sha256", groups).drop("token_groups")
+    return weigh_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    docs = read_corpus(spark, folder, "documents")
+    docs = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return count_tokens(docs).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
