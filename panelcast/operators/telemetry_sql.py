@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for scheduler, container and log reports."""
 
-from panelcast.operators import logs as L
+from panelcast.operators import log_lines as L
 
 RUN_DURATIONS_SQL = """
 SELECT dag_id, run_id,
@@ -132,19 +132,49 @@ SELECT container_id, name, upper(status) AS status,
 FROM containers
 """
 
-_E = lambda p: p.replace("'", "''")
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _behind(text: str, sign: str) -> str:
+    """What follows the first ``sign``; empty without one."""
+    return f"substring({text}, length(split_part({text}, '{sign}', 1)) + 2)"
+
+
+def _trim(text: str, side: str = "") -> str:
+    return f"{side}trim({text}, {_text(L.SPACE)})"
+
+
+def _all(text: str, letters: str) -> str:
+    return f"({text} <> '' AND ltrim({text}, '{letters}') = '')"
+
+
+def _shape(text: str) -> str:
+    return f"translate({text}, '{L.DIGITS}', '0000000000')"
+
+
+def _stamp(text: str) -> str:
+    return (f"({_shape(f'left({text}, 19)')} = '0000-00-00 00:00:00' AND (substring({text}, 20) = '' OR "
+            f"(substring({text}, 20, 1) = '.' AND {_all(f'substring({text}, 21)', L.DIGITS)})))")
+
 
 CLEAN_CTE = f"""
 d AS (SELECT stream_id, line_no, arg_min(line, read_at) AS line FROM log_lines GROUP BY ALL),
+es AS (
+  SELECT stream_id, line_no, line, list_transform(string_split(line, chr(27))[2:], lambda p: {{'p': p,
+    'f': ltrim(ltrim(substring(p, 2), {_text(L.characters(0x30, 0x3F))}), {_text(L.characters(0x20, 0x2F))})}}) AS parts
+  FROM d
+),
 sp AS (
-  SELECT stream_id, line_no, string_split(regexp_replace(line, '{_E(L.ANSI_ESCAPE)}', '', 'g'), chr(10)) AS parts FROM d
+  SELECT stream_id, line_no, string_split(split_part(line, chr(27), 1) || array_to_string(list_transform(parts, lambda x:
+    CASE WHEN x.p[1] = '[' AND ord(x.f) BETWEEN 64 AND 126 THEN x.f[2:] WHEN x.p[1] <> '[' AND ord(x.p) BETWEEN 64 AND 95 THEN x.p[2:]
+         ELSE chr(27) || x.p END), ''), chr(10)) AS parts
+  FROM es
 ),
 pc AS (
   SELECT stream_id, line_no, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS piece, unnest(parts) AS raw FROM sp
 ),
-cl AS (
-  SELECT stream_id, line_no, piece, regexp_replace(raw, '{_E(L.EDGE_SPACE)}', '', 'g') AS text FROM pc
-),
+cl AS (SELECT stream_id, line_no, piece, {_trim("raw")} AS text FROM pc),
 pieces AS (SELECT * FROM cl WHERE text <> '')
 """
 
@@ -154,47 +184,57 @@ SELECT stream_id, line_no, piece, text FROM pieces
 """
 
 
-def _g(pattern: str, i: int) -> str:
-    return f"regexp_extract(text, '(?s){_E(pattern)}', {i})"
-
-
+# Cuts each piece at its signs from left to right: c1, c2, ... are what remains behind each bracket, brace or quote.
 PARSE_CTE = f"""
 {CLEAN_CTE},
-f AS (
-  SELECT *, CASE WHEN regexp_matches(text, '(?s){_E(L.SCHEDULER_LINE)}') THEN 1
-                 WHEN regexp_matches(text, '(?s){_E(L.WORKER_LINE)}') THEN 2
-                 WHEN regexp_matches(text, '(?s){_E(L.ACCESS_LINE)}') THEN 3
-                 WHEN regexp_matches(text, '(?s){_E(L.DATABASE_LINE)}') THEN 4
-                 WHEN regexp_matches(text, '(?s){_E(L.GENERIC_LINE)}') THEN 5 END AS format
+c1 AS (
+  SELECT *, split_part(text, ']', 1) AS head, {_trim(_behind("text", "]"), "l")} AS c1,
+    {_trim("split_part(text, '[', 1)", "r")} AS lead, {_behind("text", "[")} AS opened, {_behind("text", '"')} AS quoted
   FROM pieces
 ),
+c2 AS (
+  SELECT *, substring(split_part(c1, '}}', 1), 2) AS source1, {_behind("c1", "}")} AS c2,
+    substring(split_part(c1, ']', 1), 2) AS process2, {_trim(_behind("c1", "]"), "l")} AS c3,
+    {_trim("split_part(opened, ']', 1)")} AS time3, {_trim(_behind("quoted", '"'), "l")} AS counts,
+    split_part(opened, ']', 1) AS process4, {_trim(_behind("opened", "]"), "l")} AS c4,
+    {_trim(f"rtrim(lead, '{L.CAPITALS}')", "r")} AS unzoned,
+    split_part(text, ' ', 1) || ' ' || split_part(text, ' ', 2) AS stamp5
+  FROM c1
+),
+c3 AS (
+  SELECT *, {_trim("split_part(c2, '-', 1)")} AS level1, substring(split_part(c3, ']', 1), 2) AS level2, split_part(c4, ':', 1) AS level4,
+    split_part(counts, ' ', 1) AS status, {_trim(_behind("counts", " "), "l")} AS sizes
+  FROM c2
+),
+f AS (
+  SELECT *, left(sizes, length(sizes) - length(ltrim(sizes, '{L.DIGITS}'))) AS bytes, CASE
+    WHEN text[1] = '[' AND length(head) > 1 AND c1[1] = '{{' AND contains(c1, '}}') AND source1 <> '' AND contains(c2, '-') AND {_all("level1", L.CAPITALS)} THEN 1
+    WHEN text[1] = '[' AND {_shape("substring(head, 2)")} IN ('0000-00-00 00:00:00', '0000-00-00 00:00:00 +0000', '0000-00-00 00:00:00 -0000')
+      AND c1[1] = '[' AND {_all("process2", L.DIGITS)} AND c3[1] = '[' AND contains(c3, ']') AND {_all("level2", L.CAPITALS)} THEN 2
+    WHEN len(string_split(lead, ' ')) = 3 AND ends_with(lead, ' - -') AND contains(quoted, '"') AND time3 <> '' AND {_all("status", L.DIGITS)} AND bytes <> '' THEN 3
+    WHEN contains(text, '[') AND ({_stamp("lead")} OR (unzoned <> rtrim(lead, '{L.CAPITALS}') AND {_stamp("unzoned")})) AND {_all("process4", L.DIGITS)}
+      AND contains(c4, ':') AND {_all("level4", L.CAPITALS)} THEN 4
+    WHEN {_stamp("stamp5")} AND length(text) > length(stamp5) THEN 5 END AS format
+  FROM c3
+),
 g AS (
   SELECT *,
-    CASE format WHEN 1 THEN {_g(L.SCHEDULER_LINE, 1)} WHEN 2 THEN {_g(L.WORKER_LINE, 1)}
-      WHEN 3 THEN {_g(L.ACCESS_LINE, 2)} WHEN 4 THEN {_g(L.DATABASE_LINE, 1)} WHEN 5 THEN {_g(L.GENERIC_LINE, 1)} END AS ts_raw,
-    CASE format WHEN 1 THEN {_g(L.SCHEDULER_LINE, 3)} WHEN 2 THEN {_g(L.WORKER_LINE, 3)}
-      WHEN 3 THEN CASE WHEN CAST({_g(L.ACCESS_LINE, 4)} AS INTEGER) >= 500 THEN 'ERROR'
-                       WHEN CAST({_g(L.ACCESS_LINE, 4)} AS INTEGER) >= 400 THEN 'WARNING' ELSE 'INFO' END
-      WHEN 4 THEN CASE WHEN {_g(L.DATABASE_LINE, 3)} = 'LOG' THEN 'INFO' ELSE {_g(L.DATABASE_LINE, 3)} END
-      WHEN 5 THEN CASE WHEN contains(lower({_g(L.GENERIC_LINE, 2)}), 'error') THEN 'ERROR'
-                       WHEN contains(lower({_g(L.GENERIC_LINE, 2)}), 'warn') THEN 'WARNING' ELSE 'INFO' END END AS level,
-    CASE format WHEN 1 THEN {_g(L.SCHEDULER_LINE, 2)} WHEN 2 THEN 'PID:' || {_g(L.WORKER_LINE, 2)}
-      WHEN 3 THEN 'Access (' || {_g(L.ACCESS_LINE, 1)} || ')' WHEN 4 THEN 'DB PID:' || {_g(L.DATABASE_LINE, 2)}
-      WHEN 5 THEN 'App Log' END AS source,
-    CASE format WHEN 1 THEN {_g(L.SCHEDULER_LINE, 4)} WHEN 2 THEN {_g(L.WORKER_LINE, 4)}
-      WHEN 3 THEN '"' || {_g(L.ACCESS_LINE, 3)} || '" ' || {_g(L.ACCESS_LINE, 4)} || ' ' || {_g(L.ACCESS_LINE, 5)}
-      WHEN 4 THEN {_g(L.DATABASE_LINE, 4)} WHEN 5 THEN {_g(L.GENERIC_LINE, 2)} END AS message
+    CASE format WHEN 3 THEN time3 WHEN 4 THEN lead WHEN 5 THEN stamp5 ELSE CASE WHEN format IS NOT NULL THEN substring(head, 2) END END AS ts_raw,
+    CASE format WHEN 1 THEN source1 WHEN 2 THEN 'PID:' || process2 WHEN 3 THEN 'Access (' || split_part(lead, ' ', 1) || ')'
+      WHEN 4 THEN 'DB PID:' || process4 WHEN 5 THEN 'App Log' END AS source,
+    CASE format WHEN 1 THEN {_trim(_behind("c2", "-"))} WHEN 2 THEN {_trim(_behind("c3", "]"))}
+      WHEN 3 THEN '"' || split_part(quoted, '"', 1) || '" ' || status || ' ' || bytes
+      WHEN 4 THEN {_trim(_behind("c4", ":"))} WHEN 5 THEN {_trim("substring(text, length(stamp5) + 1)")} END AS message
   FROM f
 ),
 t AS (
-  SELECT *, CASE WHEN format = 3 THEN
-      CASE WHEN regexp_matches(ts_raw, '{_E(L.ACCESS_DATE_TIME)}')
-           THEN try_strptime(regexp_extract(ts_raw, '^([0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})', 1),
-                             '%d/%b/%Y:%H:%M:%S') END
-    ELSE CASE WHEN regexp_matches(ts_raw, '{_E(L.ISO_DATE_TIME)}')
-           THEN try_strptime(replace(regexp_extract(ts_raw, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})', 1), 'T', ' '),
-                             '%Y-%m-%d %H:%M:%S') END
-    END AS ts
+  SELECT *,
+    CASE format WHEN 1 THEN level1 WHEN 2 THEN level2
+      WHEN 3 THEN CASE WHEN CAST(status AS INTEGER) >= 500 THEN 'ERROR' WHEN CAST(status AS INTEGER) >= 400 THEN 'WARNING' ELSE 'INFO' END
+      WHEN 4 THEN CASE WHEN level4 = 'LOG' THEN 'INFO' ELSE level4 END
+      WHEN 5 THEN CASE WHEN contains(lower(message), 'error') THEN 'ERROR' WHEN contains(lower(message), 'warn') THEN 'WARNING' ELSE 'INFO' END END AS level,
+    CASE WHEN format = 3 THEN try_strptime(left(ts_raw, 20), '%d/%b/%Y:%H:%M:%S')
+      ELSE try_strptime(replace(left(ts_raw, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts
   FROM g
 ),
 parsed AS (
@@ -212,7 +252,9 @@ SELECT stream_id, line_no, piece, format, ts_text, ts, level, source, message FR
 STITCH_CTE = f"""
 {PARSE_CTE},
 h AS (
-  SELECT *, format IS NOT NULL OR regexp_matches(text, '{_E(L.RECORD_LIKE)}') AS head FROM parsed
+  SELECT *, format IS NOT NULL OR text[1] = '[' OR {_shape("left(text, 10)")} = '0000-00-00'
+    OR starts_with(substring(text, length(split_part(text, ' ', 1)) + 1), ' - -') AS head
+  FROM parsed
 ),
 o AS (
   SELECT *,

@@ -86,4 +86,5 @@ def tail_logs(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
 
 
 def log_level_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.level_histogram(L.stitch_log_records(_t(spark, base_dir, "log_lines")))
+    """Records per stream, hour and level. Every piece with a format opens one record, so nothing is stitched to count them."""
+    return L.level_histogram(L.parse_log_records(_t(spark, base_dir, "log_lines")).where("format is not null"))
