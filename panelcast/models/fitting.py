@@ -7,6 +7,9 @@ ordinary Spark aggregations and windows over the returned prediction rows.
 
 from __future__ import annotations
 
+import copy
+from typing import Protocol
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,63 +20,87 @@ from panelcast.operators.features import FEATURES
 from panelcast.operators.metrics import metric_exprs
 
 PREDICTION_SCHEMA = (
-    "series_id STRING, period DATE, split STRING, model STRING, prediction DOUBLE, label DOUBLE, status STRING"
+    "series_id STRING, period DATE, split STRING, model STRING, prediction DOUBLE, label DOUBLE, status STRING, error STRING"
 )
 
 
-def _fit_group(models: list[str] | None, options: dict[str, dict] | None = None):
+class SeriesModel(Protocol):
+    """A caller's own model. Executors get a pickled copy, and every series is fitted by a fresh copy of that.
+
+    Its class must be importable on the executors, or stand in the caller's own script or notebook, whose code travels along.
+    """
+
+    def fit(self, features: pd.DataFrame, labels: np.ndarray) -> object:
+        """Learn from one series' training rows, oldest first; the columns are ``FEATURES``."""
+
+    def predict(self, features: pd.DataFrame) -> np.ndarray:
+        """One number for each row."""
+
+
+def _predict(model: str | SeriesModel, train: pd.DataFrame, labels: np.ndarray, scored: pd.DataFrame, options: dict) -> np.ndarray:
+    """Predictions for the scored rows by a built-in model (given by name) or a caller's."""
+    if len(labels) == 0 or len(scored) == 0:
+        raise ValueError("nothing to fit or score")
+    if not (np.isfinite(train.to_numpy()).all() and np.isfinite(scored.to_numpy()).all()):
+        raise ValueError("missing features")
+    if isinstance(model, str):
+        predicted = CANDIDATES[model](train.to_numpy(), labels, scored.to_numpy(), **options)
+    else:
+        own = copy.deepcopy(model)
+        own.fit(train, labels)
+        predicted = own.predict(scored)
+    predicted = np.asarray(predicted, dtype=float)
+    if predicted.shape != (len(scored),):
+        raise ValueError(f"expected {len(scored)} predictions, got an array of shape {predicted.shape}")
+    if not np.isfinite(predicted).all():
+        raise ValueError("non-finite prediction")
+    return predicted
+
+
+def describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _fit_group(models: dict[str, str | SeriesModel], options: dict[str, dict] | None = None):
+    """Fits the models named in a group's ``model`` column, or all of them if there is no such column."""
     options = options or {}
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if models is None:
-            names = [pdf["model"].iloc[0]]
-            pdf = pdf.drop(columns=["model"])
-        else:
-            names = models
+        names = [pdf["model"].iloc[0]] if "model" in pdf else list(models)
         pdf = pdf.sort_values("period", kind="stable")
-        train = pdf[pdf["split"] == "train"]
-        scored = pdf[pdf["split"] != "train"]
-        X = train[FEATURES].to_numpy(dtype=float)
-        y = train["label"].to_numpy(dtype=float)
-        Xs = scored[FEATURES].to_numpy(dtype=float)
+        train, scored = pdf[pdf["split"] == "train"], pdf[pdf["split"] != "train"]
+        labels = train["label"].to_numpy(dtype=float)
         out = []
         for name in names:
+            status, error = "ok", None
             try:
-                if len(y) == 0 or len(Xs) == 0:
-                    raise ValueError("nothing to fit or score")
-                if not (np.isfinite(X).all() and np.isfinite(Xs).all()):
-                    raise ValueError("missing features")
-                pred = np.asarray(CANDIDATES[name](X, y, Xs, **options.get(name, {})), dtype=float)
-                if not np.isfinite(pred).all():
-                    raise ValueError("non-finite prediction")
-                status = "ok"
-            except Exception:
-                pred = np.full(len(Xs), np.nan)
-                status = "failed"
+                predicted = _predict(models[name], train[FEATURES].astype(float), labels, scored[FEATURES].astype(float), options.get(name, {}))
+            except Exception as failure:  # a model may fail in any way; the others go on
+                predicted, status, error = np.nan, "failed", describe(failure)
             out.append(pd.DataFrame({
                 "series_id": scored["series_id"].to_numpy(), "period": scored["period"].to_numpy(),
-                "split": scored["split"].to_numpy(), "model": name, "prediction": pred,
-                "label": scored["label"].to_numpy(dtype=float), "status": status,
+                "split": scored["split"].to_numpy(), "model": name, "prediction": predicted,
+                "label": scored["label"].to_numpy(dtype=float), "status": status, "error": error,
             }))
-        if not out:
-            return pd.DataFrame(columns=["series_id", "period", "split", "model", "prediction", "label", "status"])
         return pd.concat(out, ignore_index=True)
 
     return run
 
 
 def forecast(
-    frame: DataFrame, models: list[str], options: dict[str, dict] | None = None, partitions: int | None = None
+    frame: DataFrame, models: list[str] | dict[str, str | SeriesModel], options: dict[str, dict] | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Fit ``models`` per series on training rows; predict test and target rows.
 
+    ``models`` lists built-in candidates, or maps the names to report to built-in candidates or callers' own models.
     Returns one row per series, scored period and model (``PREDICTION_SCHEMA``); a model that
-    fails on a series reports status 'failed' with NULL predictions instead of failing the job.
+    fails on a series reports status 'failed' and its error with NULL predictions instead of failing the job.
     The frame is hash-partitioned by series into its own number of partitions first: the rows are
     few but the fitting is heavy. A user repartition is neither coalesced by adaptive execution
     nor removed, as long as its count differs from the input's, so the count is kept above the
     shuffle default and several times the cores for balanced tasks.
     """
+    models = models if isinstance(models, dict) else {name: name for name in models}
     spark = frame.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = partitions or max(4 * spark.sparkContext.defaultParallelism, 2 * shuffle) + 1
@@ -86,7 +113,7 @@ def forecast(
         # and light fits spread evenly over tasks instead of running in sequence in one task.
         fan = frame.select(*cols, F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
         grouped = fan.repartition(n, "series_id", "model").groupBy("series_id", "model")
-        out = grouped.applyInPandas(_fit_group(None, options), PREDICTION_SCHEMA)
+        out = grouped.applyInPandas(_fit_group(models, options), PREDICTION_SCHEMA)
     return out.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction")))
 
 
@@ -104,12 +131,12 @@ def score(predictions: DataFrame, keys: list[str] | None = None) -> DataFrame:
         (F.var_pop(F.when(test, F.col("label"))) * F.count_if(test)).alias("_sst"),
         F.avg(F.when(test, F.abs(err))).alias("_mae"),
         F.max(F.when(F.col("split") == "target", F.col("prediction"))).alias("prediction"),
-        F.bool_or(F.col("status") == "failed").alias("_failed"),
+        F.bool_or(F.col("status") == "failed").alias("_failed"), F.max("error").alias("error"),
     )
     failed = F.col("_failed")
     metrics = [F.when(~failed, c).alias(k) for k, c in metric_exprs("_sse", "_sst", "_n", "_mae").items()]
     return agg.select(
-        *keys, F.when(failed, F.lit("failed")).otherwise(F.lit("ok")).alias("status"), *metrics,
+        *keys, F.when(failed, F.lit("failed")).otherwise(F.lit("ok")).alias("status"), "error", *metrics,
         F.when(~failed, F.col("prediction")).alias("prediction"), F.col("_n").alias("n_test"),
     )
 

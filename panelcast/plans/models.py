@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from panelcast.models import fitting as M
 from panelcast.models import pooled as P
+from panelcast.models.backtest import backtest
 from panelcast.operators import features as FE
 from panelcast.operators.metrics import metric_columns
+from panelcast.operators.replay import target_months
 from panelcast.plans.series import TARGET_MONTH, repaired_series
 from panelcast.sources.sinks import write_next_state
 
 PANEL_CUTOFF = "2020-01-01"
+#: A year of past monthly runs: by day in odd months, by time of day in even ones.
+BACKTEST_DATES = [f"{2025 + (m > 12)}-{(m - 1) % 12 + 1:02d}-" + ("15" if m % 2 else "01 06:00:00") for m in range(5, 17)]
 ALL_CANDIDATES = [
     "Ridge", "Lasso", "ElasticNet", "KNeighborsRegressor", "SVR", "DecisionTreeRegressor", "RandomForestRegressor",
     "ExtraTreesRegressor", "GradientBoostingRegressor", "AdaBoostRegressor", "SGDRegressor",
@@ -87,6 +91,25 @@ def evaluate_candidates(
     return board.select("series_id", "model", "status", "r2", "rmse", "mae", "prediction", "rank")
 
 
+def score_models(spark: SparkSession, base_dir: str, models: dict[str, str | M.SeriesModel], target_month: str = TARGET_MONTH) -> DataFrame:
+    """Callers' own models beside built-in ones: fitted per series, scored on the holdout and ranked.
+
+    ``models`` maps the names to report to objects with ``fit`` and ``predict``, or to the name of a built-in candidate.
+    A model that fails on a series has status 'failed' and its error text there, and changes no other model's row.
+    """
+    board = M.leaderboard(M.score(M.forecast(model_frame(spark, base_dir, target_month), models)))
+    return board.select("series_id", "model", "status", "error", "r2", "rmse", "mae", "prediction", "rank")
+
+
+def backtest_forecasts(spark: SparkSession, base_dir: str, target_dates: list[str] = BACKTEST_DATES, model: str = "Ridge") -> DataFrame:
+    """Forecasts of past months with only the data before each, beside the actual and the value a year before.
+
+    Target dates are text, a date or a date with seconds; any other text is an error before anything is fitted.
+    """
+    series = repaired_series(spark, base_dir)
+    return backtest(series, target_months(series, target_dates), model)
+
+
 def forecast_panel(spark: SparkSession, base_dir: str, target_month: str = TARGET_MONTH, cutoff: str = PANEL_CUTOFF) -> DataFrame:
     """Forecasts of a tree, a forest and a boosted model, each trained once on all series together."""
     rows = P.panel_rows(repaired_series(spark, base_dir), target_month, cutoff)
