@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.models import fitting as M
 from panelcast.models import pooled as P
 from panelcast.models.backtest import backtest
+from panelcast.models.panel_search import fit_penalised, refit_winner, score_rows, search_panel, with_double_features
 from panelcast.operators import features as FE
 from panelcast.operators.metrics import metric_columns
 from panelcast.operators.replay import target_months
 from panelcast.plans.series import TARGET_MONTH, repaired_series
+from panelcast.session import cut_lineage, scratch_folder
 from panelcast.sources.sinks import write_next_state
 
 PANEL_CUTOFF = "2020-01-01"
+SEARCH_YEARS = [2023, 2024, 2025]
 #: A year of past monthly runs: by day in odd months, by time of day in even ones.
 BACKTEST_DATES = [f"{2025 + (m > 12)}-{(m - 1) % 12 + 1:02d}-" + ("15" if m % 2 else "01 06:00:00") for m in range(5, 17)]
 ALL_CANDIDATES = [
@@ -129,6 +133,51 @@ def run_forecast_panel(
     return forecasts.drop("label")
 
 
+def known_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete feature rows of all series, with their values as ``label``; written once, as every fit reads them."""
+    features = FE.complete_rows(FE.build_features(repaired_series(spark, base_dir)))
+    return cut_lineage(with_double_features(features.select("series_id", "period", *FE.FEATURES, F.col("value").cast("double").alias("label"))))
+
+
+def run_search_panel(spark: SparkSession, base_dir: str, out_dir: str, years: list[int] = SEARCH_YEARS) -> DataFrame:
+    """Search model families over all series together, save the winner under ``out_dir`` and return the board."""
+    rows = known_rows(spark, base_dir)
+    board = cut_lineage(search_panel(rows, years))
+    winner = refit_winner(rows, board)
+    if winner is not None:
+        winner.save(f"{out_dir}/winner")
+    return board
+
+
+def search_panel_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The board of ``run_search_panel``, whose winner is saved in a fresh folder beside the checkpoints."""
+    return run_search_panel(spark, base_dir, scratch_folder(spark, "panel-search"))
+
+
+def train_penalised(spark: SparkSession, base_dir: str, path: str, cutoff: str = PANEL_CUTOFF) -> bool:
+    """Fit one penalised model on all series' rows before the cutoff and save it with its preparation; false without rows."""
+    rows = known_rows(spark, base_dir).where(F.col("period") < F.lit(cutoff).cast("date"))
+    if rows.isEmpty():
+        return False
+    fit_penalised(rows).save(path)
+    return True
+
+
+def forecast_with_saved(spark: SparkSession, base_dir: str, path: str, since: str = PANEL_CUTOFF, target_month: str = TARGET_MONTH) -> DataFrame:
+    """Predictions of a saved model for all complete rows since a date and every series' target month."""
+    frame = FE.feature_frame(repaired_series(spark, base_dir), target_month, keep_observed=True)
+    later = FE.complete_rows(frame).where(~F.col("is_target") & (F.col("period") >= F.lit(since).cast("date")))
+    return score_rows(PipelineModel.load(path), later.union(frame.where("is_target")))
+
+
+def forecast_from_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and save a penalised model of the whole panel, then forecast later months from the saved copy."""
+    path = scratch_folder(spark, "panel-model")
+    if train_penalised(spark, base_dir, path):
+        return forecast_with_saved(spark, base_dir, path)
+    return spark.createDataFrame([], "series_id string, period date, prediction double")
+
+
 def impute_mean(spark: SparkSession, base_dir: str, target_month: str = TARGET_MONTH) -> DataFrame:
     """Target-row features per series, missing ones filled with the series' training means."""
     raw = model_frame(spark, base_dir, target_month, impute=False)
