@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,12 +39,19 @@ def _track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
                             "last_run_ts": [to_ts(run_us)]})
 
 
+def newest_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per series and input batch, so that a series with most of the runs sends few rows to its group."""
+    for batch in batches:
+        newest = pa.Table.from_batches([batch]).group_by("series_id").aggregate([("run_us", "max")])
+        yield from newest.select(["series_id", "run_us_max"]).rename_columns(["series_id", "run_us"]).to_batches()
+
+
 def change_events(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """Streaming change events from arriving runs joined to the static newest forecast time per series."""
     newest = predictions.groupBy("series_id").agg(F.max("run_timestamp").alias("_p"))
-    r = runs.select("series_id", "run_timestamp").join(newest, "series_id", "left").select(
-        "series_id", F.unix_micros(F.col("run_timestamp").cast("timestamp")).alias("run_us"),
-        F.unix_micros(F.col("_p").cast("timestamp")).alias("prediction_us"))
+    arrived = runs.select("series_id", F.unix_micros(F.col("run_timestamp").cast("timestamp")).alias("run_us"))
+    r = arrived.mapInArrow(newest_of_batches, "series_id STRING, run_us LONG").join(newest, "series_id", "left").select(
+        "series_id", "run_us", F.unix_micros(F.col("_p").cast("timestamp")).alias("prediction_us"))
     return r.groupBy("series_id").applyInPandasWithState(
         _track, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 

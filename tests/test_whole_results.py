@@ -38,7 +38,7 @@ def test_a_workbook_split_over_batches_keeps_all_months(spark, tmp_path):
         row = ("a/2025.xlsx", "Zeitreihe", i, ["2025" if i == 0 else None, month, str(100 + i)], "s1", landed)
         spark.createDataFrame([row], SCHEMAS["sheet_rows"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
     state, store = str(tmp_path / "state"), empty_table(spark, "observations")
-    start_release_stream(spark, str(tmp_path / "in"), store, state, str(tmp_path / "ckpt"), max_files_per_trigger=5).awaitTermination()
+    start_release_stream(spark, str(tmp_path / "in"), state, str(tmp_path / "ckpt"), max_files_per_trigger=5).awaitTermination()
     values = {(r.year, r.month): r.value for r in current_state(spark, state, store).collect()}
     assert values == {(2025, f"{i + 1:02d}"): 100 + i for i in range(12)}
 
