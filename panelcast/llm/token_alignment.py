@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from panelcast.llm.frames import named, other_columns
-from panelcast.llm.token_counts import WordTokens, shared_definition
+from panelcast.llm.token_counts import ID_BYTES, WordTokens, shared_definition
 from panelcast.session import ensure_checkpoint_dir
 
 LANE_TOKENS = 64
@@ -38,7 +38,7 @@ ID_BITS = 20
 ID_MASK = (1 << ID_BITS) - 1
 
 ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, token_groups string,"
-           "block long, pairs array<int>, pair_links array<int>, block_pairs array<long>, block_texts array<int>")
+           "block long, linked binary, block_pairs array<long>, block_texts array<int>")
 
 
 class Tokens(NamedTuple):
@@ -81,13 +81,11 @@ class Tokenizers:
 
     def read(self, texts: list[str]) -> tuple[Tokens, Tokens]:
         """Tokens of every text by both. A text stands after one space; B puts it there itself."""
-        of_a = [list(chain.from_iterable(self.words.of(" " + t))) if t else [] for t in texts]
-        return packed(of_a), packed(self.pieces.encode(texts, num_threads=1))
-
-
-def packed(sequences: list[list[int]]) -> Tokens:
-    starts = offsets(np.fromiter(map(len, sequences), np.int64, len(sequences)))
-    return Tokens(np.fromiter(chain.from_iterable(sequences), np.int32, int(starts[-1])), starts)
+        of_a = [self.words.of(" " + t) if t else b"" for t in texts]
+        of_b = self.pieces.encode(texts, num_threads=1)
+        starts_a, starts_b = (offsets(np.fromiter(map(len, ids), np.int64, len(texts))) for ids in (of_a, of_b))
+        return (Tokens(np.frombuffer(b"".join(of_a), np.int32), starts_a // ID_BYTES),
+                Tokens(np.fromiter(chain.from_iterable(of_b), np.int32, int(starts_b[-1])), starts_b))
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
@@ -142,6 +140,28 @@ def linked_ids(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.nd
     return keys >> 2 * ID_BITS, keys & (1 << 2 * ID_BITS) - 1, links
 
 
+def short_numbers(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Lists of numbers as bytes, seven bits each, the lowest first; the top bit says that the number goes on."""
+    sizes = 1 + sum((values >> 7 * i > 0).astype(np.int64) for i in range(1, 5))
+    ends = offsets(sizes)
+    coded = np.zeros(ends[-1], np.uint8)
+    for i in range(5):
+        here = np.flatnonzero(sizes > i)
+        coded[ends[here] + i] = values[here] >> 7 * i & 127 | (sizes[here] > i + 1) << 7
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(ends[starts].astype(np.int32)), pa.py_buffer(coded)])
+
+
+def read_numbers(coded: np.ndarray) -> np.ndarray:
+    """The numbers that ``short_numbers`` wrote, for all lists in a row."""
+    ends = np.flatnonzero(coded < 128)
+    starts = np.append(0, ends + 1)[:-1]
+    values = np.zeros(len(ends), np.int64)
+    for i in range(5):
+        here = np.flatnonzero(starts + i <= ends)
+        values[here] |= (coded[starts[here] + i] & 127).astype(np.int64) << 7 * i
+    return values
+
+
 @lru_cache(1)
 def written_ids(n_a: int, n_b: int) -> pa.Array:
     """Ids of A followed by a comma, of A by a bar, of B by a comma, of B by a semicolon."""
@@ -175,12 +195,14 @@ def align_block(tools: Tokenizers, texts: pa.Array, block: int) -> list[pa.Array
     owner, number, links = linked_ids(a.ids, b.ids, np.repeat(groups, sizes_a), np.repeat(groups, sizes_b), text_of)
     known, place, texts_with = np.unique(number, return_inverse=True, return_counts=True)
     per_text = lambda of, weights=None: np.bincount(of, weights, len(values)).astype(np.int64)
-    begins = pa.array(np.searchsorted(owner, np.arange(len(values) + 1)), pa.int32())
-    listed = lambda v, kind: pa.ListArray.from_arrays(begins, pa.array(v, kind))
+    begins = np.searchsorted(owner, np.arange(len(values) + 1))
+    steps = np.diff(place, prepend=0)
+    firsts = begins[:-1][np.diff(begins) > 0]
+    steps[firsts] = place[firsts]
     of_block = lambda v, kind: pa.array([v, *[None] * (len(values) - 1)], pa.list_(kind))
     return [pa.array(np.diff(a.starts)), pa.array(np.diff(b.starts)), pa.array(per_text(text_of)), pa.array(per_text(text_of, sizes_a * sizes_b)),
             written_groups(a, b, cut_a, cut_b, len(tools.a.sizes), len(tools.b.sizes)), pa.array(np.full(len(values), block)),
-            listed(place, pa.int32()), listed(links, pa.int32()), of_block(known, pa.int64()), of_block(texts_with, pa.int32())]
+            short_numbers(np.stack([steps, links], 1).ravel(), 2 * begins), of_block(known, pa.int64()), of_block(texts_with, pa.int32())]
 
 
 def blocks(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -206,9 +228,9 @@ def align_tokens(df: DataFrame, text: str = "text", tokenizer_path: str | None =
     or one that a tokenizer changes, has no tokens. Rows are aligned one by one, so repeated rows stay; input columns
     named like a result are replaced, all others stay.
 
-    The remaining columns are for ``weigh_links``: ``pairs`` gives the linked id pairs of a text as places in the pair
-    list of its block, ``pair_links`` how many links each has, and a block's first row holds that list
-    (``block_pairs``) with the number of its texts that link each pair (``block_texts``).
+    The remaining columns are for ``weigh_links``: a ``block``'s first row lists the id pairs linked in it
+    (``block_pairs``) and how many of its texts link each (``block_texts``); ``linked`` gives each text's pairs as
+    ascending places in that list, written as steps, and the number of links after each.
     """
     spark = df.sparkSession
     shared = shared_definition(spark, tokenizer_path)
@@ -252,18 +274,21 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     counts = pair_counts(stored).select((F.shiftleft(F.col("a_id").cast("long"), ID_BITS) + F.col("b_id")).alias("pair"), "n_texts", "best")
     places = stored.where("block_pairs is not null").select(F.col("block").alias("of_block"), F.posexplode("block_pairs").alias("place", "pair"))
     known = places.join(counts, "pair").select("of_block", "place", "n_texts", "best")
-    kept = other_columns(aligned, "pairs", "pair_links", "block_pairs", "block_texts", "block", "n_best", "count_sum")
+    kept = other_columns(aligned, "linked", "block_pairs", "block_texts", "block", "n_best", "count_sum")
     schema = T.StructType([f for f in aligned.schema if f.name in kept] + T.StructType.fromDDL("n_best long, count_sum long").fields)
 
     def weigh(texts: pa.Table, pairs: pa.Table) -> pa.Table:
         place = pairs.column("place").to_numpy()
         usual, best = np.zeros((2, len(place)), np.int64)
         usual[place], best[place] = pairs.column("n_texts").to_numpy(), pairs.column("best").to_numpy()
-        lists, links = (texts.column(name).combine_chunks() for name in ("pairs", "pair_links"))
-        found, times = lists.flatten().to_numpy(), links.flatten().to_numpy().astype(np.int64)
-        ends = offsets(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-        summed = lambda v: pa.array(np.diff(offsets(v * times)[ends]))
+        linked = texts.column("linked").to_pylist()
+        coded = np.frombuffer(b"".join(linked), np.uint8)
+        steps, links = read_numbers(coded).reshape(-1, 2).T
+        ends = offsets(coded < 128)[offsets(np.array([len(c) for c in linked]))] // 2  # pairs up to each text
+        reached = offsets(steps)
+        found = reached[1:] - np.repeat(reached[ends[:-1]], np.diff(ends))
+        summed = lambda v: pa.array(np.diff(offsets(v * links)[ends]))
         return pa.Table.from_arrays([*map(texts.column, kept), summed(best[found]), summed(usual[found])], names=schema.names)
 
-    rows = stored.select(*map(named, kept), "block", "pairs", "pair_links")
+    rows = stored.select(*map(named, kept), "block", "linked")
     return rows.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(weigh, schema)

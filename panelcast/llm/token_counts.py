@@ -11,6 +11,7 @@ import json
 import os
 import re
 import sys
+from array import array
 from functools import lru_cache
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from panelcast.llm.frames import with_computed
 #: Merged words that a task remembers, and the characters up to which a word is worth remembering.
 WORDS_KEPT = 200_000
 WORD_CHARS = 64
+ID_BYTES = 4
 
 
 def byte_signs() -> dict[str, int]:
@@ -55,8 +57,15 @@ def word_pattern(ranges: dict[str, list[tuple[int, int]]], last: int) -> re.Patt
         f" ?[{letters}]+| ?[{numbers}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^{SPACE}{letters}{numbers}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
-class WordTokens(dict[str, tuple[int, ...]]):
-    """Token ids of words, as the split pattern cuts them: vocabulary entries from the start, merged words when first met."""
+def packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+class WordTokens(dict[str, bytes]):
+    """Token ids of words, as the split pattern cuts them: vocabulary entries from the start, merged words when first met.
+
+    Ids are packed as 32-bit numbers, so that those of a text are joined without touching each.
+    """
 
     def __init__(self, definition: str):
         library = Tokenizer.from_str(definition)
@@ -73,27 +82,27 @@ class WordTokens(dict[str, tuple[int, ...]]):
         super().__init__(self.proven_whole(content["model"]["vocab"]))
         self.room = len(self) + WORDS_KEPT
 
-    def proven_whole(self, vocabulary: dict[str, int]) -> dict[str, tuple[int]]:
+    def proven_whole(self, vocabulary: dict[str, int]) -> dict[str, bytes]:
         """The entries that merging leaves as one token and that are text of their own, by that text."""
         whole = {}
         for entry, number in vocabulary.items():
             if [t.id for t in self.merge(entry)] == [number]:
                 try:
-                    whole[self.token_bytes[number].decode()] = (number,)
+                    whole[self.token_bytes[number].decode()] = packed([number])
                 except UnicodeDecodeError:  # a part of a character
                     continue
         return whole
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = tuple([t.id for t in self.merge(word.encode().decode("latin-1").translate(self.signs))])
+    def __missing__(self, word: str) -> bytes:
+        ids = packed([t.id for t in self.merge(word.encode().decode("latin-1").translate(self.signs))])
         if len(word) <= WORD_CHARS and len(self) < self.room:
             self[word] = ids
         return ids
 
-    def of(self, text: str) -> list[tuple[int, ...]]:
-        """Token ids of each word of a text; special tokens' strings are plain text."""
+    def of(self, text: str) -> bytes:
+        """Token ids of a text; special tokens' strings are plain text."""
         pattern = self.pattern if ASTRAL.search(text) else self.short_pattern
-        return list(map(self.__getitem__, pattern.findall(text)))
+        return b"".join(map(self.__getitem__, pattern.findall(text)))
 
 
 class TokenCounter:
@@ -109,7 +118,7 @@ class TokenCounter:
 
     def count(self, text: str | None) -> int:
         parts = self.special.split(text or "")
-        return len(parts) - 1 + sum(sum(map(len, self.words.of(part))) for part in parts)
+        return len(parts) - 1 + sum(len(self.words.of(part)) // ID_BYTES for part in parts)
 
 
 @lru_cache(2)
