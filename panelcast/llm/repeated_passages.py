@@ -1,11 +1,12 @@
 """Exact removal of byte strings that occur earlier in the corpus, by suffix arrays over content-addressed shards.
 
 Every window of ``length`` bytes has an anchor, the smallest hash of the shorter strings inside it, so equal
-windows have equal anchors wherever they stand. Stretches of text whose anchor occurs once can't hold a repeat;
-the others are dealt to shards by anchor. A shard's suffix array, made by induced sorting, brings equal windows
-together, and all but the earliest are removed from their documents. An anchor with more text than a shard
-holds, such as the edge of a passage that many documents share, is dealt to several shards; what is first in one
-of them is then compared across them, window by window.
+windows have equal anchors wherever they stand. Stretches of text whose anchor occurs once can't hold a repeat.
+Where all stretches of an anchor have the same bytes, by their digest, all but the earliest go at once. Only the
+others, such as the edges of shared passages, send their text to shards, dealt by anchor. A shard's suffix array,
+made by induced sorting, brings equal windows together, and all but the earliest are removed from their documents.
+An anchor with more text than a shard holds is dealt to several shards; what is first in one of them is then
+compared across them, window by window.
 """
 
 from __future__ import annotations
@@ -20,27 +21,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontaminate import FACTOR, powers
-from panelcast.llm.frames import named, other_columns, with_computed
+from panelcast.llm.frames import SLICE_ROWS, named, other_columns, with_computed
 from panelcast.llm.induced_sorting import common_prefix_at_least, suffix_array
 from panelcast.session import cut_lineage
 
 #: Windows share an anchor over so many positions; the anchors' strings are the window length less this, plus one.
 REACH = 64
 SHARD_BYTES = 4 << 20
-STRETCH = ("anchor", "start", "windows", "twice")
+#: The marks of repeated anchors take two to the power of this many 64-bit words.
+MARK_WORDS = 21
+STRETCH = "key long, doc long, anchor long, start int, windows int, twice boolean, digest long"
 Piece = tuple[int, int, int, bytes, int, bool, bool]
 Found = tuple[int, int, int, int, bytes | None]
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def anchored_stretches(text: str | None, length: int) -> list[dict[str, int | bool]]:
+def anchored_stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Stretches of windows with the same anchor: the anchor, the first window's byte position and their number.
 
     ``twice`` tells that the anchor's string stands twice within its reach, so that a stretch can repeat itself.
     """
-    data = np.frombuffer((text or "").encode(), np.uint8)
+    data = np.frombuffer(data, np.uint8)
     if len(data) < length:
-        return []
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     size, gram = 1 << max(16, len(data).bit_length()), length - REACH + 1
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers(FACTOR, size)[:len(data)], dtype=np.uint64)))
     least = (sums[gram:] - sums[:-gram]) * powers(pow(FACTOR, -1, 1 << 64), size)[:len(data) - gram + 1]
@@ -57,8 +60,48 @@ def anchored_stretches(text: str | None, length: int) -> list[dict[str, int | bo
     starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     counts = np.diff(np.append(starts, len(least)))
     twice = np.isin(least[starts], grams[anchors[1:][close]])
-    columns = (least[starts].view(np.int64), starts, counts, twice)
-    return [dict(zip(STRETCH, row, strict=True)) for row in zip(*(c.tolist() for c in columns), strict=True)]
+    return least[starts].view(np.int64), starts, counts, twice
+
+
+def anchors_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The anchor of every stretch, twice if the stretch can repeat itself."""
+    for texts in texts_of(batches, 0):
+        found = [anchored_stretches(text.encode(), length) for text in texts]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.concatenate((anchor, anchor[twice])) for anchor, _, _, twice in found]))], names=["anchor"])
+
+
+def texts_of(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[list[str]]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.column(column).slice(i, SLICE_ROWS).to_pylist()
+
+
+def marked(anchors: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether each anchor's bit is set: true for all that were marked, and for few others while marks are sparse."""
+    anchors = anchors.view(np.uint64)
+    return (marks[anchors >> np.uint64(64 - MARK_WORDS)] >> (anchors & np.uint64(63))) & np.uint64(1) > 0
+
+
+def shared_marks(anchors: DataFrame) -> np.ndarray:
+    """One bit for each anchor, in 16 MB whatever the number of anchors, merged by Spark."""
+    word = F.shiftrightunsigned("anchor", 64 - MARK_WORDS).alias("word")
+    words = anchors.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(anchor & 63)))").alias("bits")).toArrow()
+    marks = np.zeros(1 << MARK_WORDS, np.uint64)
+    marks[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return marks
+
+
+def joined_batches(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def spans_of(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -127,14 +170,37 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     kept = other_columns(df, "removed_spans", "kept", text)
     rows = df.select(F.struct(*map(named, kept)).alias("row"), F.xxhash64(named(id_column), named(text)).alias("key"),
                      F.coalesce(named(id_column).cast("long"), F.lit(-(2**63))).alias("doc"), named(text).alias("text"))
-    stretch = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("twice", pa.bool_())]))
-    stretches = with_computed(rows.select("key", "text"), "text",
-                              lambda texts: [pa.array([anchored_stretches(t.as_py(), length) for t in texts], stretch)],
-                              "stretches array<struct<anchor:long,start:int,windows:int,twice:boolean>>").select("key", F.inline("stretches"))
-    shared = stretches.groupBy("anchor").agg(
-        F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"),
-        (F.sum(F.col("windows") + length - 1) / SHARD_BYTES + 1).cast("int").alias("shards")).where("n > 1").select("anchor", "shards")
-    suspects = stretches.join(shared, "anchor").groupBy("key").agg(F.collect_list(F.struct(*STRETCH, "shards")).alias("stretches"))
+    texts = rows.select(F.coalesce("text", F.lit("")).alias("text"), "key", "doc")
+    anchors = texts.select("text").mapInArrow(lambda batches: anchors_of(batches, length), "anchor long")
+    marks = df.sparkSession.sparkContext.broadcast(shared_marks(anchors.groupBy("anchor").count().where("count > 1")))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The stretches whose anchor is marked, with a digest of their bytes."""
+        for batch in batches:
+            for row in range(batch.num_rows):
+                text, key, doc = (column[row].as_py() for column in batch.columns)
+                data = text.encode()
+                anchor, start, windows, twice = anchored_stretches(data, length)
+                kept = marked(anchor, marks.value)
+                start, windows = start[kept], windows[kept]
+                digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), (start + windows + length - 1).tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(start), key)), pa.array(np.full(len(start), doc)), pa.array(anchor[kept]), pa.array(start.astype(np.int32)),
+                    pa.array(windows.astype(np.int32)), pa.array(twice[kept]), pa.array(np.array(digests, np.uint64).view(np.int64))],
+                    names=["key", "doc", "anchor", "start", "windows", "twice", "digest"])
+
+    stretches = texts.mapInArrow(lambda batches: joined_batches(describe(batches)), STRETCH)
+    place = F.struct("doc", "start", "key")
+    kinds = stretches.groupBy("anchor").agg(
+        F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"), F.min(place).alias("first"),
+        ((F.min("digest") == F.max("digest")) & (F.min("windows") == F.max("windows")) & ~F.bool_or("twice")).alias("equal"),
+        (F.sum(F.col("windows") + length - 1) / SHARD_BYTES + 1).cast("int").alias("shards")).where("n > 1").drop("n")
+    known = stretches.drop("digest").join(kinds, "anchor")
+    end = (F.col("start") + F.col("windows") + length - 1).alias("end")
+    held = known.where(~F.col("equal") | (place != F.col("first"))).select("key", "equal", "start", end, "anchor", "windows", "twice", "shards")
+    held = cut_lineage(held)
+    settled = held.where("equal").select("key", "start", "end")
+    suspects = held.where("NOT equal").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows", "twice", "shards")).alias("stretches"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +241,7 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     # A window comes at most once from each shard, so none has many rows here.
     earlier = F.lag("key").over(Window.partitionBy("window").orderBy("doc", "start", "key"))
     again = found.where("window IS NOT NULL").select("key", "start", "end", earlier.alias("earlier")).where("earlier IS NOT NULL")
-    ranges = found.where("window IS NULL").select("key", "start", "end").union(again.select("key", "start", "end"))
+    ranges = settled.union(found.where("window IS NULL").select("key", "start", "end")).union(again.select("key", "start", "end"))
     by_row = ranges.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
 
     def finish(batch: pa.StructArray) -> list[pa.Array]:
