@@ -13,21 +13,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import batched, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontaminate import FACTOR, powers
-from panelcast.llm.frames import SLICE_ROWS, named, other_columns, with_computed
+from panelcast.llm.frames import named, other_columns, with_computed
 from panelcast.llm.induced_sorting import common_prefix_at_least, suffix_array
 from panelcast.session import cut_lineage
 
 #: Windows share an anchor over so many positions; the anchors' strings are the window length less this, plus one.
 REACH = 64
 SHARD_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: The marks of repeated anchors take two to the power of this many 64-bit words.
 MARK_WORDS = 21
 STRETCH = "key long, doc long, anchor long, start int, windows int, twice boolean, digest long"
@@ -36,20 +39,37 @@ Found = tuple[int, int, int, int, bytes | None]
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def anchored_stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Stretches of windows with the same anchor: the anchor, the first window's byte position and their number.
+def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position on."""
+    span = 1 << max(16, len(data).bit_length())
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers(FACTOR, span)[:len(data)], dtype=np.uint64)))
+    hashes = (sums[size:] - sums[:-size]) * powers(pow(FACTOR, -1, 1 << 64), span)[:len(data) - size + 1]
+    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ hashes >> np.uint64(29)
+
+
+class Stretches(NamedTuple):
+    """Stretches of windows with the same anchor: their text, the anchor, the first window's byte position and their number.
 
     ``twice`` tells that the anchor's string stands twice within its reach, so that a stretch can repeat itself.
     """
-    data = np.frombuffer(data, np.uint8)
+
+    text: np.ndarray
+    anchor: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    twice: np.ndarray
+
+
+def anchored_stretches(texts: list[bytes], length: int) -> Stretches:
+    """The stretches of all texts, worked out over their joint bytes; no window crosses texts."""
+    sizes = np.array([len(t) for t in texts], np.int64)
+    ends = np.cumsum(sizes)
+    data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    size, gram = 1 << max(16, len(data).bit_length()), length - REACH + 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers(FACTOR, size)[:len(data)], dtype=np.uint64)))
-    least = (sums[gram:] - sums[:-gram]) * powers(pow(FACTOR, -1, 1 << 64), size)[:len(data) - gram + 1]
-    least = (least ^ least >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    least ^= least >> np.uint64(29)
-    grams, steps = least, [1 << k for k in range(REACH.bit_length() - 1)]
+        return Stretches(*np.zeros((4, 0), np.int64), np.zeros(0, bool))
+    grams = least = string_hashes(data, length - REACH + 1)
+    steps = [1 << k for k in range(REACH.bit_length() - 1)]
     for step in steps:
         least = np.minimum(least[:-step], least[step:])
     chosen = np.pad(least, REACH - 1)  # for each string, the greatest anchor of the windows that hold it
@@ -57,23 +77,36 @@ def anchored_stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
         chosen = np.maximum(chosen[:-step], chosen[step:])
     anchors = np.flatnonzero(chosen == grams)
     close = (np.diff(anchors) <= REACH) & (grams[anchors[1:]] == grams[anchors[:-1]])
-    starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    counts = np.diff(np.append(starts, len(least)))
-    twice = np.isin(least[starts], grams[anchors[1:][close]])
-    return least[starts].view(np.int64), starts, counts, twice
+    long = sizes >= length
+    edges = np.zeros(len(least) + 1, np.int8)
+    edges[(ends - sizes)[long]] += 1
+    edges[(ends - length + 1)[long]] -= 1
+    inside = np.cumsum(edges[:-1], dtype=np.int8) > 0
+    runs = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (inside[1:] != inside[:-1]))))
+    counts = np.diff(np.append(runs, len(least)))[inside[runs]]
+    runs = runs[inside[runs]]
+    text = np.searchsorted(ends, runs, "right")
+    return Stretches(text, least[runs].view(np.int64), runs - (ends - sizes)[text], counts, np.isin(least[runs], grams[anchors[1:][close]]))
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows with the bytes of their first column, at most ``SLICE_BYTES`` at a time unless one text is longer."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(ends):
+            limit = SLICE_BYTES + (ends[start - 1] if start else 0)
+            size = max(1, int(np.searchsorted(ends, limit, "right")) - start)
+            rows = batch.slice(start, size)
+            yield rows, rows.column(0).cast(pa.binary()).to_pylist()
+            start += size
 
 
 def anchors_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The anchor of every stretch, twice if the stretch can repeat itself."""
-    for texts in texts_of(batches, 0):
-        found = [anchored_stretches(text.encode(), length) for text in texts]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.concatenate((anchor, anchor[twice])) for anchor, _, _, twice in found]))], names=["anchor"])
-
-
-def texts_of(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[list[str]]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.column(column).slice(i, SLICE_ROWS).to_pylist()
+    for _, texts in slices(batches):
+        found = anchored_stretches(texts, length)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((found.anchor, found.anchor[found.twice])))], names=["anchor"])
 
 
 def marked(anchors: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -91,24 +124,26 @@ def shared_marks(anchors: DataFrame) -> np.ndarray:
     return marks
 
 
-def joined_batches(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in fewer batches."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= rows:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held, size = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-
-
 def spans_of(flags: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate(([0], flags.astype(np.int8), [0]))))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
 
 
+def with_common_windows(pieces: dict[bytes, tuple[int, int, int]], length: int) -> Iterator[tuple[bytes, tuple[int, int, int]]]:
+    """The pieces that have a window whose hash comes again in any of them; the others need no sorting."""
+    sizes = np.array([len(data) for data in pieces])
+    ends = np.cumsum(sizes)
+    hashes = string_hashes(np.frombuffer(b"".join(pieces), np.uint8), length)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[:len(hashes)]
+    whole = np.arange(len(hashes)) + length <= ends[owner]
+    hashes, owner = hashes[whole], owner[whole]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    common = np.zeros(len(sizes), bool)
+    common[owner[order[1:][same]]] = common[owner[order[:-1][same]]] = True
+    return (piece for piece, kept in zip(pieces.items(), common.tolist(), strict=True) if kept)
+
+
 def repeats_in_shard(pieces: list[Piece], length: int) -> Iterator[Found]:
     """Row key, byte range and document of every window run that also starts earlier.
 
@@ -133,6 +168,10 @@ def repeats_in_shard(pieces: list[Piece], length: int) -> Iterator[Found]:
     for same_anchor in kinds.values():
         if len(same_anchor) == 1 and same_anchor[0] in alone:
             del first[same_anchor[0]]
+    if not first:
+        return
+    first = {data: place for data, place in first.items() if data in spread} | dict(with_common_windows(first, length))
+    first = dict(sorted(first.items(), key=lambda piece: piece[1]))
     if not first:
         return
     text = np.frombuffer(b"".join([*first, b"\1"]), np.uint8)
@@ -176,20 +215,17 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The stretches whose anchor is marked, with a digest of their bytes."""
-        for batch in batches:
-            for row in range(batch.num_rows):
-                text, key, doc = (column[row].as_py() for column in batch.columns)
-                data = text.encode()
-                anchor, start, windows, twice = anchored_stretches(data, length)
-                kept = marked(anchor, marks.value)
-                start, windows = start[kept], windows[kept]
-                digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), (start + windows + length - 1).tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(start), key)), pa.array(np.full(len(start), doc)), pa.array(anchor[kept]), pa.array(start.astype(np.int32)),
-                    pa.array(windows.astype(np.int32)), pa.array(twice[kept]), pa.array(np.array(digests, np.uint64).view(np.int64))],
-                    names=["key", "doc", "anchor", "start", "windows", "twice", "digest"])
-
-    stretches = texts.mapInArrow(lambda batches: joined_batches(describe(batches)), STRETCH)
+        for rows, texts in slices(batches):
+            found = anchored_stretches(texts, length)
+            kept = marked(found.anchor, marks.value)
+            text, anchor, start, windows, twice = (column[kept] for column in found)
+            cuts = zip(text.tolist(), start.tolist(), (start + windows + length - 1).tolist(), strict=True)
+            digests = np.array([xxhash.xxh3_64_intdigest(texts[i][a:b]) for i, a, b in cuts], np.uint64)
+            key, doc = (rows.column(i).to_numpy()[text] for i in (1, 2))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (
+                key, doc, anchor, start.astype(np.int32), windows.astype(np.int32), twice, digests.view(np.int64))], names=[field.split()[0] for field in STRETCH.split(", ")])
+
+    stretches = texts.mapInArrow(describe, STRETCH)
     place = F.struct("doc", "start", "key")
     kinds = stretches.groupBy("anchor").agg(
         F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"), F.min(place).alias("first"),
