@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from panelcast.llm.frames import named, other_columns, with_computed
 from panelcast.session import cut_lineage
 
-#: Comments, raw elements with their content, tags; unclosed raw elements reach to the end.
+#: Comments, raw elements with their content, tags; unclosed raw elements reach to the end. A quote only opens a value after "=".
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+                    r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
+CLOSED = re.compile(r"</[a-z]+\s*>\Z", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements and words of class names that hold no article text.
 ASIDE_TAGS = frozenset("head title nav header footer aside form button select menu dialog".split())
@@ -29,6 +30,8 @@ ASIDE_WORDS = frozenset(
     "cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing social related recommended comment comments "
     "reply replies respond form login".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+#: Elements that hold running text, which their class names don't turn into an aside.
+TEXT_TAGS = frozenset("html body article main p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Templates of all hosts up to this size are sent to every task; larger ones are joined by host.
 BROADCAST_BYTES = 32 << 20
@@ -39,11 +42,16 @@ LEAST_PAGES = 3
 def is_aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE_TAGS:
         return True
-    if "=" not in attributes or tag in ("html", "body", "article", "main"):
+    if "=" not in attributes or tag in TEXT_TAGS:
         return False
     return any(not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMES.findall(attributes))
 
 
+def is_open(match: re.Match[str]) -> bool:
+    """Whether a comment or raw element lacks its end."""
+    return not match[0].endswith("-->") if match[0].startswith("<!--") else bool(match[1]) and not CLOSED.search(match[0])
+
+
 def markup_tokens(page: str) -> list[tuple[int, int, str, str, bool]]:
     """Start, end, role token, section and line-break flag of every tag.
 
@@ -52,10 +60,12 @@ def markup_tokens(page: str) -> list[tuple[int, int, str, str, bool]]:
     """
     tokens: list[tuple[int, int, str, str, bool]] = []
     stack: list[tuple[str, str]] = [("", "page")]
-    for match in MARKUP.finditer(page):
+    # No tag ends behind the last ">", and without this bound every open one would be read to the end of the page.
+    bound = page.rfind(">") + 1
+    for match in MARKUP.finditer(page, 0, bound):
         tag = (match[3] or "").lower()
         if not tag:
-            tokens.append((*match.span(), "", stack[-1][1], False))
+            tokens.append((match.start(), len(page) if match.end() == bound and is_open(match) else match.end(), "", stack[-1][1], False))
             continue
         section = stack[-1][1]
         if match[2]:

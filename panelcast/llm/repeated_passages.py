@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.decontaminate import FACTOR, powers
 from panelcast.llm.frames import named, other_columns, with_computed
 from panelcast.llm.induced_sorting import common_prefix_at_least, suffix_array
-from panelcast.session import cut_lineage
+from panelcast.session import cut_lineage, scratch_folder
 
 #: Windows share an anchor over so many positions; the anchors' strings are the window length less this, plus one.
 REACH = 64
@@ -229,13 +229,15 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     place = F.struct("doc", "start", "key")
     kinds = stretches.groupBy("anchor").agg(
         F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"), F.min(place).alias("first"),
-        ((F.min("digest") == F.max("digest")) & (F.min("windows") == F.max("windows")) & ~F.bool_or("twice")).alias("equal"),
+        ((F.min("digest") == F.max("digest")) & ~F.bool_or("twice")).alias("equal"),
         (F.sum(F.col("windows") + length - 1) / SHARD_BYTES + 1).cast("int").alias("shards")).where("n > 1").drop("n")
     known = stretches.drop("digest").join(kinds, "anchor")
-    end = (F.col("start") + F.col("windows") + length - 1).alias("end")
-    held = known.where(~F.col("equal") | (place != F.col("first"))).select("key", "equal", "start", end, "anchor", "windows", "twice", "shards")
-    held = cut_lineage(held)
-    settled = held.where("equal").select("key", "start", "end")
+    held = known.where(~F.col("equal") | (place != F.col("first"))).select("key", "equal", "start", "anchor", "windows", "twice", "shards")
+    # Parquet takes a fraction of a checkpoint's space here, as these rows are many and small.
+    folder = scratch_folder(df.sparkSession, "stretches")
+    held.write.parquet(folder)
+    held = df.sparkSession.read.schema(held.schema).parquet(folder)
+    settled = held.where("equal").select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
     suspects = held.where("NOT equal").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows", "twice", "shards")).alias("stretches"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

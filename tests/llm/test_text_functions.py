@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -125,3 +126,12 @@ def test_main_text_of_a_page():
             "<article><h1>Head</h1><p><b>One&amp;\n two<br><p>th<i>re</i>e</article><div class='comments'><p>me too</p></div><footer>&copy;</footer>")
     assert main_text(page, {}) == "Head One& two three"
     assert main_text(None, {}) == main_text("", {}) == "" and main_text("plain", {}) == "plain"
+
+
+def test_odd_markup_takes_no_text_along():
+    assert main_text("<p title='it's'>Hello don't go</p><p>more text</p>", set()) == "Hello don't go more text"
+    assert main_text('<article><p class="share price">Prices rose</p><div class="share">tell all</div></article>', set()) == "Prices rose"
+    assert main_text('<p data-x="a>b">one</p><!-- left > open', set()) == "one" == main_text("<p>one</p><script>if (a > b) left open", set())
+    begun = time.process_time()
+    assert main_text("<a " * 100_000 + "<b x='" * 100_000, set()).startswith("<a <a")
+    assert time.process_time() - begun < 2
