@@ -11,7 +11,7 @@ compared across them, window by window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -124,6 +124,10 @@ def shared_marks(anchors: DataFrame) -> np.ndarray:
     return marks
 
 
+def in_columns(rows: Sequence[tuple], columns: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), columns.values(), strict=True)], names=list(columns))
+
+
 def spans_of(flags: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate(([0], flags.astype(np.int8), [0]))))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
@@ -240,26 +244,31 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     settled = held.where("equal").select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
     suspects = held.where("NOT equal").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows", "twice", "shards")).alias("stretches"))
 
+    columns = {"anchor": pa.int64(), "doc": pa.int64(), "start": pa.int32(), "key": pa.int64(), "piece": pa.binary(), "twice": pa.bool_(), "split": pa.bool_(), "shard": pa.int32()}
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for row in range(batch.num_rows):
-                key, doc, value, found = (batch.column(i)[row].as_py() for i in range(4))
+                key, doc, value, found = (column[row].as_py() for column in batch.columns)
                 data = value.encode()
-                pieces = [data[s["start"]:s["start"] + s["windows"] + length - 1] for s in found]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([s["anchor"] for s in found], pa.int64()), pa.array([doc] * len(found), pa.int64()),
-                    pa.array([s["start"] for s in found], pa.int32()), pa.array([key] * len(found), pa.int64()), pa.array(pieces, pa.binary()), pa.array([s["twice"] for s in found], pa.bool_()),
-                    pa.array([s["shards"] > 1 for s in found], pa.bool_()), pa.array([(key + s["start"]) % s["shards"] for s in found], pa.int32())],
-                    names=["anchor", "doc", "start", "key", "piece", "twice", "split", "shard"])
+                for s in found:
+                    start, shards = s["start"], s["shards"]
+                    piece = data[start:start + s["windows"] + length - 1]
+                    held.append((s["anchor"], doc, start, key, piece, s["twice"], shards > 1, (key + start) % shards))
+                    size += len(piece)
+                if size > SLICE_BYTES:
+                    yield in_columns(held, columns)
+                    held, size = [], 0
+        if held:
+            yield in_columns(held, columns)
 
     pieces = rows.select("key", "doc", "text").join(suspects, "key").mapInArrow(cut, "anchor long, doc long, start int, key long, piece binary, twice boolean, split boolean, shard int")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(held: list[Piece]) -> Iterator[pa.RecordBatch]:
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
             for some in batched(repeats_in_shard(held, length), 50_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)],
-                                                 names=["key", "start", "end", "doc", "window"])
+                yield in_columns(some, {"key": pa.int64(), "start": pa.int32(), "end": pa.int32(), "doc": pa.int64(), "window": pa.binary()})
 
         held: list[Piece] = []
         size = 0
