@@ -19,12 +19,17 @@ def zscore(X: np.ndarray, *others: np.ndarray):
     return [(X - m) / s] + [(o - m) / s for o in others]
 
 
-def ridge(X, y, Xs, alpha=1.0):
-    """Least squares + alpha * |w|^2 with an unpenalised intercept, solved through the SVD."""
+def ridge_weights(X, y, alpha=1.0):
+    """Weights and unpenalised intercept of least squares + alpha * |w|^2, solved through the SVD."""
     xm, ym = X.mean(axis=0), y.mean()
     U, s, Vt = np.linalg.svd(X - xm, full_matrices=False)
     w = Vt.T @ ((s / (s * s + alpha)) * (U.T @ (y - ym)))
-    return Xs @ w + (ym - xm @ w)
+    return w, ym - xm @ w
+
+
+def ridge(X, y, Xs, alpha=1.0):
+    w, intercept = ridge_weights(X, y, alpha)
+    return Xs @ w + intercept
 
 
 def _optimal(G, c, l1, l2, idx, w, rel=1e-9) -> bool:

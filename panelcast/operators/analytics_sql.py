@@ -1,7 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the dashboard analytics and store reports."""
 
 from panelcast.operators.metrics import METRICS_SQL_TEMPLATE
-from panelcast.operators.registry_sql import RUNS_CTE
+from panelcast.operators.registry_sql import ORDER, RUNS_CTE
 
 ACTUALS_CTE = """
 act AS (
@@ -18,6 +18,24 @@ FROM runs_d r JOIN act a ON a.series_id = r.series_id AND a.period = make_date(r
 WHERE r.status = 'archived'
 """
 
+SELECTION_REGRET_SQL = f"""
+WITH {RUNS_CTE}, {ACTUALS_CTE},
+j AS (
+  SELECT r.*, a.value AS actual, abs(r.prediction - a.value) AS miss
+  FROM runs_d r JOIN act a ON a.series_id = r.series_id AND a.period = make_date(r.year, r.month, 1)
+),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id, framework, year, month ORDER BY {ORDER}) AS by_rank,
+    row_number() OVER (PARTITION BY series_id, framework, year, month ORDER BY miss, {ORDER}) AS by_miss
+  FROM j
+)
+SELECT series_id, framework, year, month, count(*) AS n_runs, max(actual) AS actual,
+  max(run_id) FILTER (WHERE by_rank = 1) AS chosen_run_id, max(model) FILTER (WHERE by_rank = 1) AS chosen_model,
+  max(run_id) FILTER (WHERE by_miss = 1) AS closest_run_id, max(model) FILTER (WHERE by_miss = 1) AS closest_model,
+  (max(miss) FILTER (WHERE by_rank = 1) - min(miss)) / nullif(abs(max(actual)), 0) * 100 AS regret_pct
+FROM k GROUP BY series_id, framework, year, month
+"""
+
 FORECAST_ACCURACY_SQL = f"""
 WITH {ACTUALS_CTE}
 SELECT p.series_id, p.framework, count(*) AS n,

@@ -94,3 +94,18 @@ SELECT series_id, year, month, max(n) AS n_releases, count(*) FILTER (WHERE valu
   (last_value - first_value) / nullif(first_value, 0) * 100 AS revision_pct, min(arrived) AS first_landed_at, max(arrived) AS last_landed_at
 FROM o GROUP BY series_id, year, month
 """
+
+REJECTED_RELEASE_ROWS_SQL = f"""
+WITH {EXTRACT_CTE},
+judged AS (
+  SELECT y.path, y.row_no, y.series_id, y.year, y.cells, v.month,
+    CASE WHEN len(y.cells) < 3 THEN 'cells' WHEN y.year IS NULL OR y.year NOT BETWEEN 2005 AND 2026 THEN 'year'
+         WHEN v.month IS NULL THEN 'month' WHEN v.value IS NULL THEN 'value' END AS fault
+  FROM years y JOIN vals v USING (path, row_no)
+  WHERE len(list_filter(y.cells, lambda c: {STRIP.format(x="c")} <> '')) > 0
+)
+SELECT path, row_no, series_id, year, COALESCE(fault, 'superseded') AS reason, cells FROM judged j
+WHERE fault IS NOT NULL OR EXISTS (
+  SELECT 1 FROM judged l WHERE l.fault IS NULL AND l.path = j.path AND l.series_id = j.series_id AND l.year = j.year AND l.month = j.month
+    AND l.row_no > j.row_no)
+"""

@@ -306,3 +306,15 @@ SELECT w.dag_id, w.run_id, w.state, COALESCE(n_errors, 0) AS n_errors, COALESCE(
   first_error_at, first_stream, first_message
 FROM workflow_runs w LEFT JOIN a USING (dag_id, run_id)
 """
+
+ERROR_PATTERNS_SQL = f"""
+WITH {STITCH_CTE},
+e AS (
+  SELECT *, regexp_replace(split_part(message, chr(10), 1), '[0-9]+', '#', 'g') AS pattern
+  FROM records WHERE level IN ('ERROR', 'CRITICAL', 'FATAL', 'PANIC')
+),
+k AS (SELECT *, row_number() OVER (PARTITION BY pattern ORDER BY ts NULLS LAST, stream_id, line_no, piece) AS rk FROM e)
+SELECT pattern, count(*) AS n, count(DISTINCT stream_id) AS n_streams, min(ts) AS first_seen, max(ts) AS last_seen,
+  max(stream_id) FILTER (WHERE rk = 1) AS example_stream, max(message) FILTER (WHERE rk = 1) AS example
+FROM k GROUP BY pattern
+"""

@@ -24,6 +24,11 @@ def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.forecast_errors(runs, _t(spark, base_dir, "observations"))
 
 
+def selection_regret(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether choosing forecasts by R² pays: the chosen run beside the one that came closest."""
+    return A.selection_regret(R.distinct_runs(_t(spark, base_dir, "runs")), _t(spark, base_dir, "observations"))
+
+
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.forecast_accuracy(_t(spark, base_dir, "predictions"), _t(spark, base_dir, "observations"))
 

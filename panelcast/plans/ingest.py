@@ -31,6 +31,11 @@ def release_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.release_revisions(read_table(spark, base_dir, "sheet_rows"))
 
 
+def rejected_release_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filled worksheet rows that gave the store no value, with the reason."""
+    return I.rejected_rows(read_table(spark, base_dir, "sheet_rows"))
+
+
 def ingest_release(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.ingest(read_table(spark, base_dir, "observations"), read_table(spark, base_dir, "sheet_rows")).select(
         "series_id", "year", "month", "value", "change"
@@ -49,7 +54,10 @@ def changed_series(merged: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Write the next observations state to ``out_dir`` and return the series with new or revised months."""
+    """Write the next observations state to ``out_dir`` and return the series with new or revised months.
+
+    Worksheet rows that gave no value are set apart in ``rejected_rows`` beside it, for someone to correct.
+    """
     from panelcast.sources.sinks import write_next_state
     from panelcast.sources.tables import table_path
 
@@ -57,4 +65,5 @@ def run_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     merged = merged.select("series_id", "year", "month", "value", "change")
     write_next_state(merged.select("series_id", "year", "month", "value"), table_path(out_dir, "observations"),
                      table_path(base_dir, "observations"))
+    write_next_state(rejected_release_rows(spark, base_dir), table_path(out_dir, "rejected_rows"), base_dir)
     return changed_series(merged)

@@ -10,12 +10,14 @@ from panelcast.models import fitting as M
 from panelcast.models import pooled as P
 from panelcast.models.backtest import backtest
 from panelcast.models.panel_search import fit_penalised, refit_winner, score_rows, search_panel, with_double_features
+from panelcast.models.year_ahead import forecast_ahead
 from panelcast.operators import features as FE
 from panelcast.operators.metrics import metric_columns
 from panelcast.operators.replay import target_months
 from panelcast.plans.series import TARGET_MONTH, repaired_series
 from panelcast.session import cut_lineage, scratch_folder
 from panelcast.sources.sinks import write_next_state
+from panelcast.sources.tables import read_table, table_path
 
 PANEL_CUTOFF = "2020-01-01"
 SEARCH_YEARS = [2023, 2024, 2025]
@@ -114,6 +116,22 @@ def backtest_forecasts(spark: SparkSession, base_dir: str, target_dates: list[st
     return backtest(series, target_months(series, target_dates), model)
 
 
+def forecast_year_ahead(spark: SparkSession, base_dir: str, first_month: str = TARGET_MONTH) -> DataFrame:
+    """Twelve monthly forecasts of every series, each built on the ones before it."""
+    return forecast_ahead(repaired_series(spark, base_dir), first_month)
+
+
+def run_forecast_year_ahead(spark: SparkSession, base_dir: str, out_dir: str, first_month: str = TARGET_MONTH) -> DataFrame:
+    """Write the year's forecasts as ``plan`` under ``out_dir`` and return every series' status.
+
+    A status is 'forecast', 'short' (no complete row to learn from), 'empty' (no value) or 'observed' (already has the first month).
+    """
+    path = write_next_state(forecast_year_ahead(spark, base_dir, first_month), table_path(out_dir, "plan"), base_dir)
+    done = spark.read.parquet(path).where("step = 1").select("series_id", F.lit("forecast").alias("_done"))
+    status = FE.preparation_status(read_table(spark, base_dir, "observations"), first_month).join(done, "series_id", "left")
+    return status.select("series_id", F.coalesce("_done", F.when(F.col("status") == "ready", "short").otherwise(F.col("status"))).alias("status"))
+
+
 def forecast_panel(spark: SparkSession, base_dir: str, target_month: str = TARGET_MONTH, cutoff: str = PANEL_CUTOFF) -> DataFrame:
     """Forecasts of a tree, a forest and a boosted model, each trained once on all series together."""
     rows = P.panel_rows(repaired_series(spark, base_dir), target_month, cutoff)

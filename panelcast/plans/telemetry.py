@@ -81,6 +81,11 @@ def write_structured_logs(spark: SparkSession, base_dir: str, out_path: str) ->
     records.write.mode("errorifexists").partitionBy("stream_id", "day").parquet(out_path)
 
 
+def error_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurring faults over all container logs."""
+    return L.error_patterns(L.stitch_log_records(_t(spark, base_dir, "log_lines")))
+
+
 def tail_logs(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
     return L.tail_logs(_t(spark, base_dir, "log_lines"), n)
 

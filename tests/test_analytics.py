@@ -12,6 +12,7 @@ from panelcast.plans import analytics as J
 
 CASES = [
     ("forecast_errors", J.forecast_errors, Q.FORECAST_ERRORS_SQL),
+    ("selection_regret", J.selection_regret, Q.SELECTION_REGRET_SQL),
     ("forecast_accuracy", J.forecast_accuracy, Q.FORECAST_ACCURACY_SQL),
     ("seasonal_profile", J.seasonal_profile, Q.SEASONAL_PROFILE_SQL),
     ("seasonal_outliers", J.seasonal_outliers, Q.SEASONAL_OUTLIERS_SQL),

@@ -32,6 +32,8 @@ CASES = [
     ("stitch_log_records", J.stitch_log_records, Q.STITCH_LOG_RECORDS_SQL),
     ("log_level_histogram", J.log_level_histogram, Q.LOG_LEVEL_HISTOGRAM_SQL),
     ("tail_logs", J.tail_logs, Q.TAIL_LOGS_SQL),
+    ("error_patterns", J.error_patterns, Q.ERROR_PATTERNS_SQL),
+    ("rejected_release_rows", JI.rejected_release_rows, QI.REJECTED_RELEASE_ROWS_SQL),
     ("run_log_errors", J.run_log_errors, Q.RUN_LOG_ERRORS_SQL),
 ]
 
