@@ -1,8 +1,10 @@
-"""Main text of web pages, without the texts that every page of a host repeats.
+"""Main text of web pages: the slots that a host's page template leaves open.
 
-Each page's markup tells its sections: asides (menus, adverts, forms and the like), articles and the rest. Text
-blocks that stand on every page of a host belong to the host's template, whatever their elements are called. A
-page's main text is what its article sections, or without those the rest, hold besides the template.
+Tokens of a page are its start tags, told apart by the elements around them, and its text blocks. Tokens that occur
+equally often on every page of a host form an equivalence class. Classes on nearly all pages that hold tags as well as
+texts make up the host's template, as far as their texts keep their places among the tags; all other text fills slots.
+Markup tells which slots are asides (menus, adverts, forms and the like), an article or the rest. A page's main text is
+what its article slots, or without those the rest, hold.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BROADCAST_BYTES = 32 << 20
 #: Fewer different pages don't tell a host's template from texts that happen to agree.
 LEAST_PAGES = 3
+#: Share of a host's different pages that a class of its template is on; some pages are cut off or lack a part.
+LEAST_SHARE = 0.9
 
 
 def is_aside(tag: str, attributes: str) -> bool:
@@ -52,61 +56,76 @@ def is_open(match: re.Match[str]) -> bool:
     return not match[0].endswith("-->") if match[0].startswith("<!--") else bool(match[1]) and not CLOSED.search(match[0])
 
 
-def markup_tokens(page: str) -> list[tuple[int, int, str, str, bool]]:
-    """Start, end, role token, section and line-break flag of every tag.
+def text_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
+
+
+def markup_tokens(page: str) -> list[tuple[int, int, int | None, str, bool]]:
+    """Start, end, role, section and line-break flag of every tag.
+
+    A start tag's role is a hash of its name and those of the open elements around it; other tags have none.
 
     The section after a tag is ``aside`` (menus, adverts, forms and the like), ``article`` or ``page``. An article
     begins its own section wherever it stands; tags left open inside a section end with it.
     """
-    tokens: list[tuple[int, int, str, str, bool]] = []
-    stack: list[tuple[str, str]] = [("", "page")]
+    tokens: list[tuple[int, int, int | None, str, bool]] = []
+    stack: list[tuple[str, str, int]] = [("", "page", 0)]
     # No tag ends behind the last ">", and without this bound every open one would be read to the end of the page.
     bound = page.rfind(">") + 1
     for match in MARKUP.finditer(page, 0, bound):
         tag = (match[3] or "").lower()
         if not tag:
-            tokens.append((match.start(), len(page) if match.end() == bound and is_open(match) else match.end(), "", stack[-1][1], False))
+            tokens.append((match.start(), len(page) if match.end() == bound and is_open(match) else match.end(), None, stack[-1][1], False))
             continue
-        section = stack[-1][1]
+        section, role = stack[-1][1], None
         if match[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
                 section = stack[depth][1]
                 del stack[depth:]
-            token = f"/{tag} {section}"
         else:
             if tag in ("article", "main"):
                 section = "article" if section != "aside" or stack[-1][0] in ASIDE_TAGS else section
             elif is_aside(tag, match[4]):
                 section = "aside"
+            if tag == "p" and stack[-1][0] == "p":
+                stack.pop()
+            role = text_hash(f"{stack[-1][2]} {tag}")
             if tag not in VOID and not match[4].rstrip().endswith("/"):
-                if tag == "p" and stack[-1][0] == "p":
-                    stack.pop()
-                stack.append((tag, section))
-            token = f"{tag} {section}"
-        tokens.append((*match.span(), token, stack[-1][1], tag not in INLINE))
+                stack.append((tag, section, role))
+        tokens.append((*match.span(), role, stack[-1][1], tag not in INLINE))
     return tokens
 
 
-def text_blocks(page: str | None) -> list[str]:
-    """Texts of the article sections, or of all sections beside the asides where the page has no article.
+def page_parts(page: str | None) -> tuple[list[int | None], list[tuple[int, str]]]:
+    """Roles of a page's tags, and its text blocks with the number of tags before each.
 
+    The blocks are those of the article sections, or of all sections beside the asides where the page has no article.
     Character references are decoded and white space becomes one space; inline elements don't end a block.
     """
     page = page or ""
-    blocks: dict[str, list[list[str]]] = {"aside": [[]], "article": [[]], "page": [[]]}
+    tags = markup_tokens(page)
+    blocks: dict[str, list[tuple[int, list[str]]]] = {"aside": [(0, [])], "article": [(0, [])], "page": [(0, [])]}
     last, section = 0, "page"
-    for start, end, _, following, breaks in [*markup_tokens(page), (len(page), len(page), "", "", True)]:
-        blocks[section][-1].append(page[last:start])
+    for seen, (start, end, _, following, breaks) in enumerate([*tags, (len(page), len(page), None, "", True)]):
+        if not blocks[section][-1][1]:
+            blocks[section][-1] = (seen, [])
+        blocks[section][-1][1].append(page[last:start])
         if breaks:
-            blocks[section].append([])
+            blocks[section].append((seen, []))
         last, section = end, following
-    texts = {kind: [" ".join(html.unescape("".join(b)).split()) for b in blocks[kind]] for kind in ("article", "page")}
-    return [t for t in texts["article"] if t] or [t for t in texts["page"] if t]
+    texts = {kind: [(seen, " ".join(html.unescape("".join(b)).split())) for seen, b in blocks[kind]] for kind in ("article", "page")}
+    return [role for _, _, role, _, _ in tags], [t for t in texts["article"] if t[1]] or [t for t in texts["page"] if t[1]]
 
 
-def block_hash(text: str) -> int:
-    return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
+def page_tokens(page: str | None) -> tuple[list[int], list[int], list[bool]]:
+    """Different tokens of a page in the order in which they first occur, how often they do, and whether they are texts."""
+    roles, blocks = page_parts(page)
+    places = [(seen, True, text_hash(text)) for seen, text in blocks] + [(i + 1, False, role) for i, role in enumerate(roles) if role is not None]
+    counts: dict[tuple[int, bool], int] = {}
+    for _, is_text, token in sorted(places, key=lambda p: (p[0], p[1])):
+        counts[token, is_text] = counts.get((token, is_text), 0) + 1
+    return [t for t, _ in counts], list(counts.values()), [is_text for _, is_text in counts]
 
 
 def host_of(url: Column) -> Column:
@@ -114,24 +133,55 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1))
 
 
+def join_small(rows: DataFrame, by_host: DataFrame, how: str) -> DataFrame:
+    """Join a table with one row a host, which goes to every task if it measures less than ``BROADCAST_BYTES``."""
+    by_host = cut_lineage(by_host)
+    size = by_host.agg(F.sum(F.length(F.to_json(F.struct(*by_host.columns))))).first()[0] or 0
+    return rows.join(F.broadcast(by_host) if size <= BROADCAST_BYTES else by_host, "host", how)
+
+
+def token_classes(pages: DataFrame) -> DataFrame:
+    """Per host, its frequent equivalence classes that hold tags and texts: ``classes``, structs of ``tokens`` and ``texts``.
+
+    ``pages`` has one row for each different page. An occurrence vector, a token's count on every page of the host, is
+    compared by a sum of hashes, so no task holds a whole vector. A host has few frequent tokens, however many its pages.
+    """
+    hosts = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    each = pages.select("host", "page", F.explode(F.arrays_zip("tokens", "counts", "is_text")).alias("t")).select(
+        "host", F.col("t.tokens").alias("token"), F.col("t.is_text").alias("is_text"), F.xxhash64("page", "t.counts").cast("decimal(20,0)").alias("mark"))
+    vectors = each.groupBy("host", "token", "is_text").agg(F.sum("mark").alias("vector"), F.count("*").alias("on"))
+    frequent = vectors.where(F.col("on") >= LEAST_PAGES * LEAST_SHARE).join(hosts, "host").where(F.col("on") >= F.col("pages") * LEAST_SHARE)
+    classes = frequent.groupBy("host", "vector").agg(
+        F.collect_list("token").alias("tokens"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
+    return classes.where("size(texts) BETWEEN 1 AND size(tokens) - 1").groupBy("host").agg(F.collect_list(F.struct("tokens", "texts")).alias("classes"))
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Template of every host that has one: ``host`` and ``template``, hashes of the blocks on all its pages.
+    """Texts of every host's template: ``host`` and ``template``, their hashes.
 
-    ``pages`` has host and html; pages without any markup or text don't count.
+    ``pages`` has host and html. A class is nested in the page like its tags; a text of it belongs to the template if
+    it follows the same token of the class on every page that has it, and is a slot's content otherwise.
     """
-    filled = pages.where(F.length("html") > 0).select("host", "html")
-    hosts = filled.groupBy("host", F.xxhash64("html").alias("page")).agg(F.count("*").alias("copies")).groupBy("host").agg(
-        F.count("*").alias("different"), F.sum("copies").alias("pages")).where(F.col("different") >= LEAST_PAGES)
-    hashed = with_computed(filled, "html", lambda texts: [pa.array([list({block_hash(b) for b in text_blocks(t.as_py())}) for t in texts], pa.list_(pa.int64()))],
-                           "blocks array<long>")
-    counted = hashed.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").agg(F.count("*").alias("pages")).where("pages > 1")
-    return counted.join(hosts, ["host", "pages"]).groupBy("host").agg(F.collect_list("block").alias("template"))
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        tokens, counts, is_text = zip(*(page_tokens(t.as_py()) for t in texts), strict=True) if len(texts) else ((), (), ())
+        return [pa.array(tokens, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32())), pa.array(is_text, pa.list_(pa.bool_()))]
+
+    filled = pages.where(F.length("html") > 0).select("host", F.xxhash64("html").alias("page"), "html")
+    read = with_computed(filled, "html", compute, "tokens array<long>, counts array<int>, is_text array<boolean>")
+    different = cut_lineage(read.drop("html").dropDuplicates(["host", "page"]))
+    found = join_small(different.select("host", "tokens"), token_classes(different), "inner").select("host", "tokens", F.explode("classes").alias("class"))
+    members = found.select("host", "class.texts", F.array_intersect("tokens", "class.tokens").alias("members"))
+    placed = members.select("host", "members", F.explode(F.array_intersect("texts", "members")).alias("text"))
+    before = F.coalesce(F.get("members", (F.array_position("members", F.col("text")) - 2).cast("int")), F.lit(0))
+    fixed = placed.groupBy("host", "text").agg(F.min(before).alias("least"), F.max(before).alias("most")).where("least = most")
+    return fixed.groupBy("host").agg(F.collect_list("text").alias("template"))
 
 
 def main_text(page: str | None, template: set[int]) -> str:
     """The page's text blocks besides the template's, joined by a space; all of them if nothing else is left."""
-    blocks = text_blocks(page)
-    return " ".join([b for b in blocks if block_hash(b) not in template] or blocks)
+    blocks = [text for _, text in page_parts(page)[1]]
+    return " ".join([b for b in blocks if text_hash(b) not in template] or blocks)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -141,9 +191,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     """
     kept = other_columns(pages, "text", page)
     rows = pages.select(F.struct(*map(named, kept)).alias("row"), host_of(named(url)).alias("host"), named(page).alias("html"))
-    templates = cut_lineage(host_templates(rows))
-    size = templates.agg(F.sum(F.length(F.to_json("template")))).first()[0] or 0
-    joined = rows.join(F.broadcast(templates) if size <= BROADCAST_BYTES else templates, "host", "left")
+    joined = join_small(rows, host_templates(rows), "left")
 
     def compute(batch: pa.StructArray) -> list[pa.Array]:
         return [pa.array([main_text(h, set(t or ())) for h, t in zip(batch.field(0).to_pylist(), batch.field(1).to_pylist(), strict=True)], pa.string())]

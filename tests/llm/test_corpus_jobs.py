@@ -147,6 +147,18 @@ def test_texts_on_every_page_of_a_host_go_and_links_end_no_text(spark):
     assert got == {i: f"See for details {i}." for i in range(4)} | {4: "All rights reserved See for details 4."}
 
 
+def test_a_template_holds_texts_that_keep_their_place_among_its_tags(spark):
+    """Cut-off pages don't hide a template. Texts that move about, or that copies of an article share, are content."""
+    page = "<html><body><h2>{}</h2><p>news {}</p><section>{}</section><address>Made in town</address></body></html>"
+    texts = [("Today", "Weather") if i % 2 else ("Weather", "Today") for i in range(20)]
+    rows = [(i, "http://h/x", page.format(a, 7 if i < 9 else i, b)) for i, (a, b) in enumerate(texts)]
+    rows[19] = (19, "http://h/x", rows[19][2][:rows[19][2].index("<address>")])
+    rows += [(20 + i, "http://h/x", rows[3][2]) for i in range(30)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {i: f"{a} news {7 if i < 9 else i} {b}" for i, (a, b) in enumerate(texts)}
+    assert got == expected | {20 + i: expected[3] for i in range(30)}
+
+
 def test_quality_model_tells_noise_from_prose(spark):
     good = [" ".join(WORDS[(i * k) % 20] for k in range(1, 30)) for i in range(1, 120)]
     bad = [" ".join(w.upper() + "!!" for w in t.split()) for t in good]
