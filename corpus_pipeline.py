@@ -1,4 +1,8 @@
-"""From raw documents to token ids: five stages, each written as Parquet before the next one reads it."""
+"""From raw documents to token ids: five stages, each written as Parquet before the next one reads it.
+
+Every stage takes null and empty texts, null and repeated ids, repeated rows and empty tables, and columns beside those
+of ``documents``, whatever their names.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.byte_bpe import encode_texts
 from panelcast.llm.decontaminate import remove_contamination
-from panelcast.llm.frames import read_corpus
+from panelcast.llm.frames import packed, read_corpus, unpacked
 from panelcast.llm.personal_data import redact_personal_data
 from panelcast.llm.quality_model import fit_quality_model, score_quality
 from panelcast.llm.simhash_groups import simhash_groups
@@ -25,9 +29,9 @@ def recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; a null text is judged like an empty one."""
     model = fit_quality_model(docs, read_corpus(spark, sf_dir, "labels"))
-    return score_quality(docs, model, threshold=0.3).where("predicted = 1").select(docs.columns)
+    return unpacked(score_quality(packed(docs, "text"), model, threshold=0.3).where("predicted = 1"), docs.columns, "text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,21 +42,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), F.xxhash64(*docs.columns).alias("row"))
     groups = simhash_groups(docs.select("text", place.alias("place")), "place", shingle=3, max_distance=2)
     first = groups.select(F.col("component_id").alias("place")).distinct()
-    return docs.withColumn("place", place).join(first, "place", "left_semi").dropDuplicates(["place"]).drop("place")
+    placed = docs.select(F.struct(*docs.columns).alias("row"), place.alias("place"))
+    return placed.join(first, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every ten-word window of a benchmark item out of the texts; the documents stay."""
+    """Cut every ten-word window of a benchmark item out of the texts; the documents stay, also those without a text."""
     return recounted(remove_contamination(docs, read_corpus(spark, sf_dir, "benchmark"), window=10))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials by placeholders."""
+    """Replace personal data and credentials by placeholders; a null text stays null."""
     return recounted(redact_personal_data(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, ready for packing into training sequences."""
+    """Token ids of every text, ready for packing into training sequences; a null text has none."""
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text")).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.fm_index import FmIndex
-from panelcast.llm.frames import named, other_columns, with_computed
+from panelcast.llm.frames import named, other_columns, packed, unpacked, with_computed
 
 #: Byte of a word, lower-cased, or 0 for all that separates words: ASCII other than letters and digits.
 WORD_BYTE = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 0 for b in range(256)], np.uint8)
@@ -175,12 +175,11 @@ def cut_words(text: str, spans: list[dict[str, int]]) -> str:
 
 def remove_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10) -> DataFrame:
     """The rows with all benchmark passages cut out of their texts; other rows and columns stay as they are."""
-    found = find_contamination(df, benchmark, text, window)
+    found = find_contamination(packed(df, text), benchmark, text, window)
 
     def compute(batch: pa.StructArray) -> list[pa.Array]:
         texts, spans = batch.field(0), batch.field(1).to_pylist()
         return [pa.array([cut_words(t.as_py(), s) if s else t.as_py() for t, s in zip(texts, spans, strict=True)], pa.string())]
 
-    source = found.select(*map(named, other_columns(df, text)), F.struct(named(text), "hit_spans").alias("text and hits"))
-    cut = with_computed(source, "text and hits", compute, f"`{text}` string")
-    return cut.select(*map(named, df.columns))
+    source = found.select("row", F.struct(named(text), "hit_spans").alias("text and hits"))
+    return unpacked(with_computed(source, "text and hits", compute, f"`{text}` string"), df.columns, text)

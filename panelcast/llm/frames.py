@@ -30,6 +30,16 @@ def other_columns(df: DataFrame, *produced: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def packed(df: DataFrame, *visible: str) -> DataFrame:
+    """The ``visible`` columns, and all others inside the struct ``row``, where no result's name can clash with theirs."""
+    return df.select(F.struct(F.lit(0).alias("none besides"), *[named(c) for c in df.columns if c not in visible]).alias("row"), *map(named, visible))
+
+
+def unpacked(df: DataFrame, columns: list[str], *visible: str) -> DataFrame:
+    """The ``columns`` of a packed table in their order; results are left out."""
+    return df.select(*[named(c) if c in visible else F.col("row")[c].alias(c) for c in columns])
+
+
 def with_computed(df: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], fields: str) -> DataFrame:
     """Append columns that ``compute`` derives from one column, an Arrow batch at a time.
 

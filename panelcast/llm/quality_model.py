@@ -26,8 +26,9 @@ LOWER, UPPER, DIGITS = re.compile(r"[^\W\d_A-Z]+"), re.compile(r"[A-Z]+"), re.co
 
 
 def form(word: str) -> str:
-    """The word's shape: runs of capitals, other letters and digits become A, a and 0; at most eight signs are kept."""
-    return DIGITS.sub("0", LOWER.sub("a", UPPER.sub("A", word[:64])))[:8]
+    """The word's shape: runs of capitals, other letters and digits become A, a and 0. Of over eight signs, only the kinds count."""
+    shape = DIGITS.sub("0", LOWER.sub("a", UPPER.sub("A", word)))
+    return shape if len(shape) <= 8 else "many " + "".join(sorted(set(shape)))
 
 
 def index_vector(term: str) -> np.ndarray:

@@ -5,6 +5,7 @@ from string import ascii_letters
 
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_each_group
 from panelcast.llm import repeated_passages
 from panelcast.llm.byte_bpe import decode_ids, encode_texts
@@ -125,6 +126,29 @@ def test_benchmark_passages_and_personal_data_go(spark, docs):
     assert {r.doc_id: r.text for r in redact_personal_data(docs).collect()}[6] == "mail <email> now"
 
 
+def test_the_pipeline_keeps_columns_and_takes_odd_rows(spark, tmp_path):
+    """Columns named like any stage's results pass through; rejected texts, near copies and planted passages go."""
+    good = [" ".join(random.Random(i).choices(WORDS, k=40)) for i in range(150)]
+    bad = [" ".join(w.upper() + "!!" for w in t.split()) for t in good]
+    texts = [*good, *bad, good[0], None, "", good[1] + " mail a.b@c.de"]
+    rows = [(i if i != 5 else None, t, "en", "s", len(t or ""), f"p{i}", f"s{i}", f"w{i}", f"r{i}") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, place string, score string, n_words string, `row` string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i < 150)) for i in range(300)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    passage = " ".join(good[7].split()[5:25])
+    spark.createDataFrame([("b", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path)).checkpoint()
+        assert kept.columns == docs.columns, name
+    found = kept.collect()
+    assert all((r.place[1:], r.n_words[1:], r["row"][1:]) == (r.score[1:],) * 3 and r.n_chars == len(r.text or "") for r in found)
+    by_place = {int(r.place[1:]): r.text for r in found}
+    assert passage not in by_place[7] and by_place[5] == good[5] and 300 not in by_place and sum(150 <= i < 300 for i in by_place) < 8
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(tokens) == len(found) and all((r.n_tokens > 0) == bool(by_place.get(r.doc_id if r.doc_id is not None else 5)) for r in tokens)
+
+
 def test_embedding_links_count_copies(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.01], 0), (3, [1.0, 0.0], 0), (4, [1.0, 0.0], 1), (5, [0.0, 0.0], 0), (6, None, 0), (7, [1.0, None], 0),
             (8, [float("nan"), 1.0], 0), (9, [1.0, 0.0], None), (10, [0.0, 1.0], 0)]
