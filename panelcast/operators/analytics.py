@@ -31,18 +31,17 @@ def forecast_errors(runs: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def selection_regret(runs: DataFrame, observations: DataFrame, salts: int = 16) -> DataFrame:
+def selection_regret(runs: DataFrame, observations: DataFrame) -> DataFrame:
     """Per target month, how much further from the actual the best-ranked run was than the closest one, in percent of the actual.
 
-    ``runs`` are distinct. Each actual joins its runs in ``salts`` shares and the winners of the shares are merged, so a
-    month that owns a large part of all runs is spread over tasks.
+    ``runs`` are distinct. Both sides of the join are shuffled: actuals take far less room in Parquet than in memory, so
+    they are not to be broadcast by the size of their files. A month that owns a large part of all runs is split over tasks.
     """
-    act = actuals(observations).select(KEY, "period", F.col("value").alias("actual"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-    salted = _periodised(runs).withColumn("_salt", F.pmod(F.xxhash64("run_id"), F.lit(salts)).cast("int"))
+    act = actuals(observations).select(KEY, "period", F.col("value").alias("actual")).hint("merge")
     # The greatest is the first in the leaderboard's order: a missing metric counts as the smallest.
     goodness = [F.col("r2"), (-F.col("rmse")).alias("rmse"), (-F.col("mae")).alias("mae"), F.col("run_timestamp"), F.col("run_id")]
     miss = F.abs(F.col("prediction") - F.col("actual"))
-    best = salted.join(act, [KEY, "period", "_salt"]).groupBy(KEY, "framework", "year", "month").agg(
+    best = _periodised(runs).join(act, [KEY, "period"]).groupBy(KEY, "framework", "year", "month").agg(
         F.count("*").alias("n_runs"), F.first("actual").alias("actual"),
         F.max(F.struct(*goodness, "model", miss.alias("miss"))).alias("chosen"),
         F.max(F.struct((-miss).alias("nearness"), *goodness, "model")).alias("closest"))

@@ -15,6 +15,7 @@ from panelcast.operators import features as FE
 from panelcast.operators import ingest as I
 from panelcast.operators import logs as L
 from panelcast.operators.series import interpolate_gaps
+from panelcast.plans import analytics as JA
 from panelcast.plans import ingest as JI
 from panelcast.plans import models as J
 from panelcast.sources.tables import read_table
@@ -98,3 +99,8 @@ def test_regret_of_choosing_by_r2(spark):
     actual = spark.createDataFrame([("s", 2025, "01", 100), ("s", 2025, "02", 0), ("s", 2025, "03", None)], "series_id STRING, year INT, month STRING, value BIGINT")
     got = {r.month: (r.n_runs, r.chosen_model, r.closest_model, r.regret_pct) for r in A.selection_regret(runs, actual).collect()}
     assert got == {1: (3, "best", "near", 7.0), 2: (1, "only", "only", None)}
+
+
+def test_regret_sends_no_actuals_through_the_driver(spark):
+    plan = JA.selection_regret(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
