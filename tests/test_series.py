@@ -83,3 +83,9 @@ def test_bridge_adds_only_missing_months_before_target(spark):
     out = S.bridge_with_forecasts(S.interpolate_gaps(_obs(spark, rows)), preds, "automl", "2026-05-18")
     got = sorted((r.period, r.value, r.origin) for r in out.collect())
     assert got[-1] == (dt.date(2026, 4, 1), 40, "forecast") and len(got) == 4
+
+
+@pytest.mark.parametrize("job", [J.bridge_with_forecasts, J.prepare_forecast_frame])
+def test_bridging_reads_observations_once_and_broadcasts_nothing(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("observations.parquet") == 1
