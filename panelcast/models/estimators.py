@@ -52,11 +52,24 @@ def _active_set(G, c, l1, l2, idx, max_steps=500):
     act: list[int] = []
     sgn = np.zeros(p)
     w = np.zeros(p)
+    scale = max(1.0, float(np.abs(c).max()))
     for _ in range(max_steps):
         if act:
             A = G[np.ix_(act, act)] + np.diag(l2[act])
+            rhs = c[act] - l1[act] * sgn[act]
             # Least squares keeps the step defined when active columns are exactly collinear.
-            sol = np.linalg.lstsq(A, c[act] - l1[act] * sgn[act], rcond=1e-12)[0]
+            sol = np.linalg.lstsq(A, rhs, rcond=1e-12)[0]
+            # What it leaves over is a direction that changes no fit, only lowers the penalty: follow it until a weight is gone.
+            idle = rhs - A @ sol
+            shrinking = w[act] * idle < 0
+            if np.abs(idle).max() > 1e-9 * scale and shrinking.any():
+                steps = np.full(len(act), np.inf)
+                steps[shrinking] = -w[act][shrinking] / idle[shrinking]
+                gone = steps <= steps.min() * (1 + 1e-12)
+                w[act] = np.where(gone, 0.0, w[act] + steps.min() * idle)
+                sgn[np.array(act)[gone]] = 0.0
+                act = [j for j, out in zip(act, gone) if not out]
+                continue
             flipped = [k for k, j in enumerate(act) if np.sign(sol[k]) != sgn[j]]
             if flipped:
                 # step towards the solution until the first weight crosses zero, then drop it
@@ -79,7 +92,7 @@ def _active_set(G, c, l1, l2, idx, max_steps=500):
         mask[idx] = True
         slack[~mask] = -np.inf
         j = int(np.argmax(slack))
-        if slack[j] <= 1e-10 * max(1.0, float(np.abs(c).max())):
+        if slack[j] <= 1e-10 * scale:
             return w if _optimal(G, c, l1, l2, idx, w) else None
         act.append(j)
         sgn[j] = np.sign(grad[j])
