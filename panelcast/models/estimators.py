@@ -175,36 +175,29 @@ def svr(X, y, Xs, C=1000.0, epsilon=0.1, tol=1e-3, max_iter=1_000_000):
     K = np.exp(-gamma * np.maximum(sq[:, None] + sq[None, :] - 2 * Z @ Z.T, 0))
     n = len(y)
     sign = np.concatenate([np.ones(n), -np.ones(n)])
-    idx = np.concatenate([np.arange(n), np.arange(n)])
-    Qd = np.ones(2 * n)
+    both = np.hstack([K, K])  # a row's kernel values beside its two multipliers
+    curve = 2.0 - 2.0 * both
+    curve[curve <= 0] = 1e-12
     a = np.zeros(2 * n)
-    G = np.concatenate([epsilon - y, epsilon + y]).astype(float)
+    # Minus each multiplier's slope times its sign; the bounds are zero where it may still move that way, else infinite.
+    mg = np.concatenate([y - epsilon, y + epsilon]).astype(float)
+    up = np.where(sign > 0, 0.0, -np.inf)
+    low = np.where(sign < 0, 0.0, np.inf)
     for _ in range(max_iter):
-        up = ((sign > 0) & (a < C)) | ((sign < 0) & (a > 0))
-        low = ((sign > 0) & (a > 0)) | ((sign < 0) & (a < C))
-        mg = -sign * G
-        if not up.any() or not low.any():
+        i = int(np.argmax(mg + up))
+        b = (mg[i] + up[i]) - (mg + low)
+        if b.max() < tol:
             break
-        i = int(np.argmax(np.where(up, mg, -np.inf)))
-        gmax = mg[i]
-        gmin = np.min(np.where(low, mg, np.inf))
-        if gmax - gmin < tol:
-            break
-        Ki = K[idx[i]][idx]
-        Qi = sign[i] * sign * Ki
-        b = gmax - mg
-        quad = Qd[i] + Qd - 2.0 * sign[i] * sign * Qi
-        quad = np.where(quad > 0, quad, 1e-12)
-        cand = low & (b > 0)
-        if not cand.any():
-            break
-        j = int(np.argmin(np.where(cand, -(b * b) / quad, np.inf)))
-        Kj = K[idx[j]][idx]
-        Qj = sign[j] * sign * Kj
+        np.maximum(b, 0.0, out=b)
+        b *= b
+        b /= curve[i % n]
+        j = int(np.argmax(b))
+        Ki, Kj = both[i % n], both[j % n]
+        Gi, Gj = -sign[i] * mg[i], -sign[j] * mg[j]
+        q = max(2.0 - 2.0 * Ki[j], 1e-12)
         ai, aj = a[i], a[j]
         if sign[i] != sign[j]:
-            q = Qd[i] + Qd[j] + 2 * Qi[j]
-            delta = (-G[i] - G[j]) / max(q, 1e-12)
+            delta = (-Gi - Gj) / q
             diff = ai - aj
             ai += delta; aj += delta
             if diff > 0 and aj < 0:
@@ -216,8 +209,7 @@ def svr(X, y, Xs, C=1000.0, epsilon=0.1, tol=1e-3, max_iter=1_000_000):
             elif diff <= 0 and aj > C:
                 aj, ai = C, C + diff
         else:
-            q = Qd[i] + Qd[j] - 2 * Qi[j]
-            delta = (G[i] - G[j]) / max(q, 1e-12)
+            delta = (Gi - Gj) / q
             total = ai + aj
             ai -= delta; aj += delta
             if total > C and ai > C:
@@ -228,10 +220,13 @@ def svr(X, y, Xs, C=1000.0, epsilon=0.1, tol=1e-3, max_iter=1_000_000):
                 aj, ai = C, total - C
             elif total <= C and ai < 0:
                 ai, aj = 0.0, total
-        G += Qi * (ai - a[i]) + Qj * (aj - a[j])
-        a[i], a[j] = ai, aj
+        mg -= Ki * (sign[i] * (ai - a[i])) + Kj * (sign[j] * (aj - a[j]))
+        for k, moved in ((i, ai), (j, aj)):
+            a[k] = moved
+            up[k] = 0.0 if (moved < C if sign[k] > 0 else moved > 0) else -np.inf
+            low[k] = 0.0 if (moved > 0 if sign[k] > 0 else moved < C) else np.inf
     free = (a > 0) & (a < C)
-    yg = sign * G
+    yg = -mg
     if free.any():
         rho = yg[free].mean()
     else:
