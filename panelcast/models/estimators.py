@@ -239,6 +239,23 @@ def svr(X, y, Xs, C=1000.0, epsilon=0.1, tol=1e-3, max_iter=1_000_000):
     return Ks @ beta - rho
 
 
+#: Gradient steps solved together.
+SGD_BLOCK = 64
+
+
+def sgd_steps(Z, y, w, b, eta, alpha):
+    """One gradient step per row, in order: the weights and intercept after them, and each row's error before its step.
+
+    A row's error depends linearly on those of the rows before it, so all of them solve one triangular system.
+    """
+    kept = np.cumprod(1.0 - eta * alpha)  # what the penalty leaves of a weight after each step
+    before = np.concatenate([[1.0], kept[:-1]])
+    pull = np.tril((Z @ Z.T) * (before[:, None] / kept) + 1.0, -1) * eta
+    err = np.linalg.solve(pull + np.eye(len(y)), before * (Z @ w) + b - y)
+    step = eta * err
+    return kept[-1] * w - (step * (kept[-1] / kept)) @ Z, b - step.sum(), err
+
+
 def sgd(X, y, Xs, alpha=1e-4, eta0=0.01, power_t=0.25, max_epochs=1000, tol=1e-3, patience=5, seed=42):
     """Linear model by stochastic gradient descent on z-scored features (squared loss, L2 penalty).
 
@@ -255,13 +272,12 @@ def sgd(X, y, Xs, alpha=1e-4, eta0=0.01, power_t=0.25, max_epochs=1000, tol=1e-3
     stall = 0
     for _ in range(max_epochs):
         loss = 0.0
-        for i in rng.permutation(n):
-            eta = eta0 / t ** power_t
-            err = Z[i] @ w + b - y[i]
-            loss += 0.5 * err * err
-            w -= eta * (err * Z[i] + alpha * w)
-            b -= eta * err
-            t += 1
+        order = rng.permutation(n)
+        for rows in np.split(order, range(SGD_BLOCK, n, SGD_BLOCK)):
+            eta = eta0 / np.arange(t, t + len(rows)) ** power_t
+            w, b, err = sgd_steps(Z[rows], y[rows], w, b, eta, alpha)
+            loss += 0.5 * float(err @ err)
+            t += len(rows)
         loss /= n
         if loss > best - tol:
             stall += 1
