@@ -7,6 +7,8 @@ costs a few dozen array passes rather than one Python loop per node.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -30,6 +32,13 @@ class TreeSet:
         self.value = np.concatenate([self.value, np.zeros(k)])
         return np.arange(start, start + k)
 
+    def split(self, ids: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+        """Give nodes a left and a right child each; returns the children, pair after pair."""
+        kids = self.add_nodes(2 * len(ids))
+        self.feature[ids], self.threshold[ids] = feature, threshold
+        self.left[ids], self.right[ids] = kids[0::2], kids[1::2]
+        return kids
+
     def predict_each(self, X: np.ndarray) -> np.ndarray:
         """Predictions of every tree for every row: shape (rows, trees)."""
         node = np.tile(np.arange(self.n_trees), (X.shape[0], 1))
@@ -45,158 +54,6 @@ class TreeSet:
         return self.value[node]
 
 
-def column_ranks(X: np.ndarray) -> np.ndarray:
-    """Rank of every value within its column (ties by row), reused by repeated tree fits on ``X``."""
-    return np.argsort(np.argsort(X, axis=0, kind="stable"), axis=0, kind="stable")
-
-
-def _segments(node_sorted: np.ndarray, k: int):
-    counts = np.bincount(node_sorted, minlength=k)
-    start = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    return counts, start
-
-
-def grow(
-    X: np.ndarray,
-    y: np.ndarray,
-    weights: np.ndarray,
-    max_depth: int | None = None,
-    random_thresholds: bool = False,
-    rng: np.random.Generator | None = None,
-    ranks: np.ndarray | None = None,
-    bins: "Bins | None" = None,
-) -> TreeSet:
-    """Grow one tree per row of ``weights`` (shape (trees, rows); 0 leaves a row out of a tree).
-
-    Splits minimise the weighted squared error; with ``random_thresholds`` each node draws one
-    uniform threshold per feature between the feature's node minimum and maximum (extremely
-    randomised trees). Nodes stop when pure, when no split separates their rows, or at
-    ``max_depth``.
-    """
-    n, f = X.shape
-    t_count = weights.shape[0]
-    trees = TreeSet(t_count)
-    mask = weights.ravel() > 0
-    inst_row = np.tile(np.arange(n), t_count)[mask]
-    inst_w = weights.ravel()[mask].astype(float)
-    inst_node = np.repeat(np.arange(t_count), n)[mask]
-    if ranks is None and not random_thresholds:
-        ranks = column_ranks(X)
-    if bins is None and not random_thresholds:
-        bins = Bins(X)
-    yv = y.astype(float)
-    depth = 0
-    while inst_row.size:
-        open_nodes, nd = np.unique(inst_node, return_inverse=True)
-        k = open_nodes.size
-        order0 = np.argsort(nd, kind="stable")
-        nd_sorted = nd[order0]
-        counts, start = _segments(nd_sorted, k)
-        tw = np.bincount(nd, weights=inst_w, minlength=k)
-        ty = np.bincount(nd, weights=inst_w * yv[inst_row], minlength=k)
-        tyy = np.bincount(nd, weights=inst_w * yv[inst_row] ** 2, minlength=k)
-        trees.value[open_nodes] = ty / tw
-        impurity = tyy - ty * ty / tw
-        can_split = (counts >= 2) & (impurity > 1e-9 * np.maximum(tyy, 1.0))
-        if max_depth is not None and depth >= max_depth:
-            can_split[:] = False
-        best_f = np.full(k, -1)
-        best_t = np.zeros(k)
-        if can_split.any():
-            xi = X[inst_row]
-            if random_thresholds:
-                xs = xi[order0]
-                lo = np.minimum.reduceat(xs, start, axis=0)
-                hi = np.maximum.reduceat(xs, start, axis=0)
-                draw = rng.random((k, f))
-                thr = lo + draw * (hi - lo)
-                thr = np.where(thr >= hi, lo, thr)
-                go_left = xi <= thr[nd]
-                wl = inst_w[:, None] * go_left
-                cell = (nd[:, None] * f + np.arange(f)[None, :]).ravel()
-                lw = np.bincount(cell, weights=wl.ravel(), minlength=k * f).reshape(k, f)
-                ly = np.bincount(cell, weights=(wl * yv[inst_row][:, None]).ravel(), minlength=k * f).reshape(k, f)
-                rw = tw[:, None] - lw
-                ry = ty[:, None] - ly
-                ok = (hi > lo) & (lw > 0) & (rw > 0)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    score = np.where(ok, -(ly * ly / lw + ry * ry / rw), np.inf)
-                bf = np.argmin(score, axis=1)
-                bs = score[np.arange(k), bf]
-                split = can_split & np.isfinite(bs)
-                best_f = np.where(split, bf, -1)
-                best_t = thr[np.arange(k), bf]
-            elif k * bins.width <= 4 * len(inst_row):
-                # Few open nodes: exact split search by weighted histograms over distinct values.
-                B = bins.width
-                cell = ((nd[:, None] * f + np.arange(f)[None, :]) * B + bins.codes[inst_row]).ravel()
-                W = np.bincount(cell, weights=np.repeat(inst_w, f), minlength=k * f * B).reshape(k, f, B)
-                Yh = np.bincount(cell, weights=np.repeat(inst_w * yv[inst_row], f), minlength=k * f * B).reshape(k, f, B)
-                cw, cy = np.cumsum(W, axis=2), np.cumsum(Yh, axis=2)
-                rw, ry = cw[:, :1, -1:] - cw, cy[:, :1, -1:] - cy
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    score = np.where((cw > 0) & (rw > 0), -(cy * cy / cw + ry * ry / rw), np.inf).reshape(k, -1)
-                best = np.argmin(score, axis=1)
-                bs = score[np.arange(k), best]
-                split = can_split & np.isfinite(bs)
-                best_f = np.where(split, best // B, -1)
-                best_t = bins.cuts[best // B, best % B]
-            else:
-                keys = nd[:, None].astype(np.int64) * (n + 1) + ranks[inst_row]
-                order = np.argsort(keys, axis=0, kind="stable")
-                ys = yv[inst_row][order]
-                ws = inst_w[order]
-                xs = np.take_along_axis(xi, order, axis=0)
-                cw = np.cumsum(ws, axis=0); cy = np.cumsum(ws * ys, axis=0)
-                base_w = np.where(start[:, None] > 0, cw[np.maximum(start - 1, 0)], 0.0)
-                base_y = np.where(start[:, None] > 0, cy[np.maximum(start - 1, 0)], 0.0)
-                lw = cw - base_w[nd_sorted]
-                ly = cy - base_y[nd_sorted]
-                rw = tw[nd_sorted][:, None] - lw
-                ry = ty[nd_sorted][:, None] - ly
-                last = (start + counts - 1)[nd_sorted]
-                pos = np.arange(len(nd_sorted))
-                nxt = np.minimum(pos + 1, len(nd_sorted) - 1)
-                ok = (pos < last)[:, None] & (xs < xs[nxt]) & (lw > 0) & (rw > 0)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    score = np.where(ok, -(ly * ly / lw + ry * ry / rw), np.inf)
-                seg_min = np.minimum.reduceat(score, start, axis=0)
-                bf = np.argmin(seg_min, axis=1)
-                bs = seg_min[np.arange(k), bf]
-                split = can_split & np.isfinite(bs)
-                col = score[pos, bf[nd_sorted]]
-                hit = np.where(col == bs[nd_sorted], pos, len(pos))
-                first = np.minimum.reduceat(hit, start)
-                first = np.where(split, first, 0)
-                a = xs[first, bf]
-                b = xs[np.minimum(first + 1, len(pos) - 1), bf]
-                mid = (a + b) / 2.0
-                best_t = np.where(mid >= b, a, mid)
-                best_f = np.where(split, bf, -1)
-        split_nodes = best_f >= 0
-        if not split_nodes.any():
-            break
-        ks = np.flatnonzero(split_nodes)
-        kids = trees.add_nodes(2 * ks.size)
-        left_id = np.full(k, -1); right_id = np.full(k, -1)
-        left_id[ks] = kids[0::2]; right_id[ks] = kids[1::2]
-        ids = open_nodes[ks]
-        trees.feature[ids] = best_f[ks]
-        trees.threshold[ids] = best_t[ks]
-        trees.left[ids] = left_id[ks]
-        trees.right[ids] = right_id[ks]
-        keep = split_nodes[nd]
-        inst_row, inst_w, nd = inst_row[keep], inst_w[keep], nd[keep]
-        goes_left = X[inst_row, best_f[nd]] <= best_t[nd]
-        inst_node = np.where(goes_left, left_id[nd], right_id[nd])
-        kid_w = np.bincount(inst_node - kids[0], weights=inst_w, minlength=kids.size)
-        kid_y = np.bincount(inst_node - kids[0], weights=inst_w * yv[inst_row], minlength=kids.size)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            trees.value[kids] = np.where(kid_w > 0, kid_y / np.where(kid_w > 0, kid_w, 1), 0.0)
-        depth += 1
-    return trees
-
-
 class Bins:
     """Column bins and every row's bin. By default each distinct value is its own bin (exact
     splits); with ``max_bins`` a column with more distinct values is cut at quantiles instead."""
@@ -204,6 +61,7 @@ class Bins:
     def __init__(self, X: np.ndarray, max_bins: int | None = None):
         cols = []
         cuts = []
+        values = []
         for j in range(X.shape[1]):
             v = np.unique(X[:, j])
             if max_bins is not None and len(v) > max_bins:
@@ -215,11 +73,204 @@ class Bins:
                 cut = np.where(mid >= v[1:], v[:-1], mid)
             cols.append(np.searchsorted(edges, X[:, j], side="left"))
             cuts.append(cut)
+            values.append(edges)
         self.codes = np.column_stack(cols)
         self.width = max(len(c) + 1 for c in cuts)
         self.cuts = np.full((X.shape[1], self.width), np.inf)
-        for j, c in enumerate(cuts):
+        self.values = np.full((X.shape[1], self.width), np.inf)
+        for j, (c, v) in enumerate(zip(cuts, values)):
             self.cuts[j, : len(c)] = c
+            self.values[j, : len(v)] = v
+
+
+#: Rows, counted once per tree, whose splits are searched together: few enough for a core's cache.
+ROWS_AT_ONCE = 6_000
+
+
+class OpenNodes:
+    """The nodes of one depth that may still split, and their rows, node after node."""
+
+    def __init__(self, ids: np.ndarray, counts: np.ndarray):
+        self.ids, self.counts = ids, counts
+        self.starts = np.cumsum(counts) - counts
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """A value per node as a value per row."""
+        return np.repeat(values, self.counts, axis=-1)
+
+    def blocks(self) -> Iterator[tuple[OpenNodes, slice, slice]]:
+        """Runs of nodes with about ``ROWS_AT_ONCE`` rows together, and their places among the nodes and the rows."""
+        ends = self.starts + self.counts
+        first = 0
+        while first < len(ends):
+            last = max(first + 1, int(np.searchsorted(ends, self.starts[first] + ROWS_AT_ONCE, side="right")))
+            yield OpenNodes(self.ids[first:last], self.counts[first:last]), slice(first, last), slice(self.starts[first], ends[last - 1])
+            first = last
+
+    def settle(self, trees: TreeSet, w: np.ndarray, wy: np.ndarray, wyy: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Set the nodes' values; returns which nodes are not pure, and the nodes' weights and weighted label sums."""
+        tw, ty, tyy = (np.add.reduceat(v, self.starts) for v in (w, wy, wyy))
+        trees.value[self.ids] = ty / tw
+        return (self.counts >= 2) & (tyy - ty * ty / tw > 1e-9 * np.maximum(tyy, 1.0)), tw, ty
+
+
+def part_pairs(X: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best split of nodes that hold only the rows ``a`` and ``b``: the first feature in which they differ.
+
+    Returns the feature, whether there is one, the two values in ascending order, and whether ``a`` has the lower one.
+    """
+    differ = X[a] != X[b]
+    feature = np.argmax(differ, axis=1)
+    xa, xb = X[a, feature], X[b, feature]
+    return feature, differ[np.arange(len(a)), feature], np.minimum(xa, xb), np.maximum(xa, xb), xa < xb
+
+
+def halfway(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    mid = (low + high) / 2.0
+    return np.where(mid >= high, low, mid)
+
+
+def grow_exact(X: np.ndarray, y: np.ndarray, weights: np.ndarray, bins: Bins) -> TreeSet:
+    """One fully grown tree per row of ``weights`` (shape (trees, rows); 0 leaves a row out of a tree), with exact splits.
+
+    Every feature keeps its own order of the rows, by node and then by value. A split parts each order into left and
+    right rows without changing it otherwise, so only the roots are sorted.
+    """
+    t_count, n = weights.shape
+    trees = TreeSet(t_count)
+    w = weights.ravel().astype(float)
+    wy = (weights * y).ravel()
+    wyy = (weights * (y * y)).ravel()
+    by_value = np.argsort(bins.codes, axis=0, kind="stable").T
+    grid = (by_value[:, None, :] + n * np.arange(t_count)[:, None]).reshape(X.shape[1], -1)
+    inst = grid[w[grid] > 0].reshape(X.shape[1], -1)
+    codes = bins.codes.T[np.arange(X.shape[1])[:, None], inst % n]
+    nodes = OpenNodes(np.arange(t_count), np.count_nonzero(weights, axis=1))
+    goes_left = np.zeros(len(w), dtype=bool)
+    depth = 0
+    while inst.size:
+        first = inst[0]
+        mixed, tw, ty = nodes.settle(trees, w[first], wy[first], wyy[first])
+        if not mixed.all():
+            rows = np.flatnonzero(nodes.spread(mixed))
+            inst, codes = inst[:, rows], codes[:, rows]
+            nodes, tw, ty = OpenNodes(nodes.ids[mixed], nodes.counts[mixed]), tw[mixed], ty[mixed]
+        pair = nodes.counts == 2
+        if depth >= 2 and pair.any():
+            a, b = inst[0][nodes.starts[pair]], inst[0][nodes.starts[pair] + 1]
+            feature, differ, low, high, a_left = part_pairs(X, a % n, b % n)
+            kids = trees.split(nodes.ids[pair][differ], feature[differ], halfway(low, high)[differ])
+            trees.value[kids[0::2]], trees.value[kids[1::2]] = ((wy[i] / w[i])[differ] for i in (np.where(a_left, a, b), np.where(a_left, b, a)))
+            inst, codes = (v[:, np.flatnonzero(nodes.spread(~pair))] for v in (inst, codes))
+            nodes, tw, ty = OpenNodes(nodes.ids[~pair], nodes.counts[~pair]), tw[~pair], ty[~pair]
+        if not inst.size:
+            break
+        # Sums over the rows up to each one, less those of the nodes before.
+        before_w, before_y = np.cumsum(tw) - tw, np.cumsum(ty) - ty
+        cw, cy = np.cumsum(w[inst], axis=1), np.cumsum(wy[inst], axis=1)
+        lw, ly = cw - nodes.spread(before_w), cy - nodes.spread(before_y)
+        rw, ry = nodes.spread(before_w + tw) - cw, nodes.spread(before_y + ty) - cy
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ly *= ly
+            ly /= lw
+            ry *= ry
+            ry /= rw
+            ly += ry
+        gain = ly
+        gain[:, :-1][codes[:, :-1] == codes[:, 1:]] = -np.inf
+        gain[:, nodes.starts + nodes.counts - 1] = -np.inf
+        best = np.maximum.reduceat(gain, nodes.starts, axis=1)
+        feature = np.argmax(best, axis=0)
+        top = best[feature, np.arange(len(feature))]
+        split = np.isfinite(top)
+        position = np.arange(inst.shape[1])
+        hit = np.where(gain[nodes.spread(feature), position] == nodes.spread(top), position, inst.shape[1])
+        at = np.where(split, np.minimum.reduceat(hit, nodes.starts), 0)
+        low, high = codes[feature, at], codes[feature, np.minimum(at + 1, inst.shape[1] - 1)]
+        # The first two levels cut halfway to the next value of all rows, deeper ones to the next value of the node.
+        threshold = bins.cuts[feature, low] if depth < 2 else halfway(bins.values[feature, low], bins.values[feature, high])
+        order = inst[0]
+        goes_left[order] = bins.codes[order % n, nodes.spread(feature)] <= nodes.spread(low)
+        left = goes_left[inst]
+        right = ~left
+        if not split.all():
+            rows = nodes.spread(split)
+            left &= rows
+            right &= rows
+        n_left = np.add.reduceat(left[0].astype(np.int64), nodes.starts)[split]
+        kids = trees.split(nodes.ids[split], feature[split], threshold[split])
+        moved = np.concatenate([np.flatnonzero(side).reshape(len(inst), -1) for side in (left, right)], axis=1)
+        inst, codes = inst.ravel()[moved], codes.ravel()[moved]
+        nodes = OpenNodes(np.concatenate([kids[0::2], kids[1::2]]), np.concatenate([n_left, nodes.counts[split] - n_left]))
+        depth += 1
+    return trees
+
+
+def between(low: np.ndarray, high: np.ndarray, share: np.ndarray) -> np.ndarray:
+    cut = low + share * (high - low)
+    return np.where(cut >= high, low, cut)
+
+
+def best_draws(x: np.ndarray, y: np.ndarray, nodes: OpenNodes, draw: np.ndarray, tw: np.ndarray, ty: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best of the nodes' drawn thresholds: its feature, the threshold, whether it parts the node, and which rows go left."""
+    lo, hi = np.minimum.reduceat(x, nodes.starts, axis=1), np.maximum.reduceat(x, nodes.starts, axis=1)
+    cut = between(lo, hi, draw)
+    below = x <= nodes.spread(cut)
+    lw = np.add.reduceat(below, nodes.starts, axis=1, dtype=float)
+    ly = np.add.reduceat(below * y, nodes.starts, axis=1)
+    rw, ry = tw - lw, ty - ly
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where((hi > lo) & (lw > 0) & (rw > 0), ly * ly / lw + ry * ry / rw, -np.inf)
+    best, each = np.argmax(gain, axis=0), np.arange(len(tw))
+    return best, cut[best, each], np.isfinite(gain[best, each]), below[nodes.spread(best), np.arange(len(y))]
+
+
+def grow_random(X: np.ndarray, y: np.ndarray, t_count: int, rng: np.random.Generator) -> TreeSet:
+    """``t_count`` fully grown trees on all rows, whose nodes draw one uniform threshold per feature.
+
+    A threshold lies between the feature's least and greatest value in the node; the best of a node's thresholds is taken.
+    """
+    n, f = X.shape
+    trees = TreeSet(t_count)
+    columns = np.ascontiguousarray(X.T)
+    inst = np.tile(np.arange(n), t_count)
+    nodes = OpenNodes(np.arange(t_count), np.full(t_count, n))
+    level = nodes.ids
+    while inst.size:
+        label = y[inst]
+        mixed, tw, ty = nodes.settle(trees, np.ones(len(inst)), label, label * label)
+        draw = rng.random((len(level), f))[nodes.ids[mixed] - level[0]]
+        inst = inst[np.flatnonzero(nodes.spread(mixed))]
+        nodes, tw, ty = OpenNodes(nodes.ids[mixed], nodes.counts[mixed]), tw[mixed], ty[mixed]
+        if not inst.size:
+            break
+        feature, threshold, split = np.empty(len(tw), dtype=np.int64), np.empty(len(tw)), np.empty(len(tw), dtype=bool)
+        pair = nodes.counts == 2
+        a, b = inst[nodes.starts[pair]], inst[nodes.starts[pair] + 1]
+        feature[pair], split[pair], low, high, a_left = part_pairs(X, a, b)
+        threshold[pair] = between(low, high, draw[pair, feature[pair]])
+        inst = inst[np.flatnonzero(nodes.spread(~pair))]
+        larger = OpenNodes(nodes.ids[~pair], nodes.counts[~pair])
+        found = [best_draws(columns[:, inst[rows]], y[inst[rows]], some, draw[~pair][part].T, tw[~pair][part], ty[~pair][part])
+                 for some, part, rows in larger.blocks()]
+        if found:
+            feature[~pair], threshold[~pair], split[~pair], left = (np.concatenate(v) for v in zip(*found))
+        level = trees.split(nodes.ids[split], feature[split], threshold[split])
+        if not len(level):
+            break
+        kids = level.reshape(-1, 2)
+        ends = kids[pair[split]]
+        trees.value[ends[:, 0]], trees.value[ends[:, 1]] = (y[i][split[pair]] for i in (np.where(a_left, a, b), np.where(a_left, b, a)))
+        if not inst.size:
+            break
+        n_left = np.add.reduceat(left.astype(np.int64), larger.starts)
+        parted = split[~pair]
+        counts = np.column_stack([n_left, larger.counts - n_left])[parted]
+        # Rows move behind the other rows of their new node.
+        rows = np.flatnonzero(larger.spread(parted))
+        inst = inst[rows][np.argsort(2 * np.repeat(np.arange(len(counts)), counts.sum(axis=1)) + ~left[rows], kind="stable")]
+        nodes = OpenNodes(kids[~pair[split]].ravel(), counts.ravel())
+    return trees
 
 
 def grow_shallow(X: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, bins: Bins | None = None) -> TreeSet:
@@ -278,21 +329,21 @@ def grow_shallow(X: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, bi
     return tree
 
 
-def random_forest(X, y, Xs, n_trees=500, seed=42, max_depth=None):
+def random_forest(X, y, Xs, n_trees=500, seed=42):
     """Mean of ``n_trees`` fully grown trees on bootstrap samples, all features per split."""
     rng = np.random.default_rng(seed)
     n = len(y)
-    w = np.zeros((n_trees, n))
     draws = rng.integers(0, n, size=(n_trees, n))
-    np.add.at(w, (np.repeat(np.arange(n_trees), n), draws.ravel()), 1.0)
-    return grow(X, y, w, max_depth=max_depth).predict_each(Xs).mean(axis=1)
+    w = np.bincount((draws + n * np.arange(n_trees)[:, None]).ravel(), minlength=n_trees * n).reshape(n_trees, n)
+    bins = Bins(X)
+    step = max(1, ROWS_AT_ONCE // n)
+    parts = [grow_exact(X, y, w[i:i + step], bins).predict_each(Xs) for i in range(0, n_trees, step)]
+    return np.concatenate(parts, axis=1).mean(axis=1)
 
 
 def extra_trees(X, y, Xs, n_trees=500, seed=42):
     """Mean of ``n_trees`` extremely randomised trees grown on all rows."""
-    rng = np.random.default_rng(seed)
-    w = np.ones((n_trees, len(y)))
-    return grow(X, y, w, random_thresholds=True, rng=rng).predict_each(Xs).mean(axis=1)
+    return grow_random(X, y, n_trees, np.random.default_rng(seed)).predict_each(Xs).mean(axis=1)
 
 
 def decision_tree(X, y, Xs, max_depth=5):
