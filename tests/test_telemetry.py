@@ -75,6 +75,21 @@ def test_stitch_is_independent_of_chunk_size(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_only_wanted_records_are_written_between_steps(spark, monkeypatch):
+    # Made-up log of 100 lines: one error, whose trace runs on into the next chunk, amid plain records.
+    lines = [f"2024-01-05 10:00:{i % 60:02d} tick" for i in range(100)]
+    lines[18:23] = ["2024-01-05 10:00:18 error: disk full", "at a", "at b", "at c", "at d"]
+    df = spark.createDataFrame([("s", i, x, dt.datetime(2024, 1, 5)) for i, x in enumerate(lines)],
+                               "stream_id STRING, line_no BIGINT, line STRING, read_at TIMESTAMP_NTZ")
+    written = []
+    monkeypatch.setattr(L, "cut_lineage", lambda rows: written.append(rows.count()) or rows)
+    parsed = L.parse_pieces(L.clean_log_lines(df, chunk_lines=10))
+    found = L.stitch(parsed, L.is_error()).collect()
+    assert [(r.line_no, r.message) for r in found] == [(18, "error: disk full\nat a\nat b\nat c\nat d")]
+    assert found == L.stitch(parsed).where(L.is_error()).collect()
+    assert written[0] <= 15
+
+
 def test_interval_boundary_with_write_buffer(spark):
     wr = spark.createDataFrame([("d", "r", dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 10, 5))],
                                "dag_id STRING, run_id STRING, start_date TIMESTAMP, end_date TIMESTAMP")
