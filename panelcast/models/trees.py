@@ -82,6 +82,11 @@ class Bins:
             self.cuts[j, : len(c)] = c
             self.values[j, : len(v)] = v
 
+    def with_others(self, Xs: np.ndarray) -> np.ndarray:
+        """The bins of the rows that were cut up, followed by those of ``Xs``: shape (features, rows)."""
+        others = [np.searchsorted(cuts, x, side="left") for cuts, x in zip(self.cuts, Xs.T)]
+        return np.concatenate([self.codes.T, np.array(others)], axis=1)
+
 
 #: Rows, counted once per tree, whose splits are searched together: few enough for a core's cache.
 ROWS_AT_ONCE = 6_000
@@ -273,60 +278,57 @@ def grow_random(X: np.ndarray, y: np.ndarray, t_count: int, rng: np.random.Gener
     return trees
 
 
-def grow_shallow(X: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, bins: Bins | None = None) -> TreeSet:
-    """One tree of depth ``max_depth`` with exact splits found by weighted histograms over distinct values.
+def shallow_values(bins: Bins, codes: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int) -> np.ndarray:
+    """Every row's value in one tree of depth ``max_depth``, grown on the first ``len(y)`` rows of ``codes`` (features x rows).
 
-    Every level accumulates weight and weighted label per (node, feature, distinct value) with one
-    ``bincount`` and takes cumulative sums along the values, so no level sorts anything.
+    Splits are exact, found by weighted histograms over distinct values: every level accumulates weight and weighted
+    label per (node, feature, distinct value) and takes cumulative sums along the values, so no level sorts anything.
+    All rows move down with the growing tree by their bins, so none is looked up in it afterwards.
     """
-    bins = bins or Bins(X)
-    n, f = X.shape
-    B = bins.width
-    tree = TreeSet(1)
+    f, B = len(codes), bins.width
+    place = np.arange(codes.shape[1])
+    at = np.zeros(len(place), dtype=np.int64)  # each row's node on this level, -1 once it has reached its leaf
     rows = np.flatnonzero(w > 0)
-    wv = w[rows].astype(float)
-    yv = y[rows].astype(float)
-    codes = bins.codes[rows]
-    node = np.zeros(len(rows), dtype=np.int64)
-    ids = np.array([0])
-    tw0 = wv.sum()
-    tree.value[0] = (wv * yv).sum() / tw0
+    wv, yv = w[rows].astype(float), y[rows].astype(float)
+    wy = wv * yv
+    wyy = wy * yv
+    cells = codes[:, rows] + B * np.arange(f)[:, None]
+    value = np.full(len(place), wy.sum() / wv.sum())
+    k = 1
     for _ in range(max_depth):
-        k = len(ids)
-        cell = ((node[:, None] * f + np.arange(f)[None, :]) * B + codes).ravel()
-        W = np.bincount(cell, weights=np.repeat(wv, f), minlength=k * f * B).reshape(k, f, B)
-        Y = np.bincount(cell, weights=np.repeat(wv * yv, f), minlength=k * f * B).reshape(k, f, B)
-        cw, cy = np.cumsum(W, axis=2), np.cumsum(Y, axis=2)
+        node = at[rows]
+        cell = (cells + f * B * node).ravel()
+        cw, cy = (np.bincount(cell, np.broadcast_to(v, cells.shape).ravel(), k * f * B).reshape(k, f, B).cumsum(axis=2) for v in (wv, wy))
         tw, ty = cw[:, :1, -1:], cy[:, :1, -1:]
         rw, ry = tw - cw, ty - cy
-        tyy = np.bincount(node, weights=wv * yv * yv, minlength=k)
+        none = cw * rw <= 0
+        tyy = np.bincount(node, wyy, k)
+        mixed = tyy - ty[:, 0, 0] ** 2 / tw[:, 0, 0] > 1e-9 * np.maximum(tyy, 1.0)
         with np.errstate(divide="ignore", invalid="ignore"):
-            score = np.where((cw > 0) & (rw > 0), -(cy * cy / cw + ry * ry / rw), np.inf)
-        flat = score.reshape(k, -1)
-        best = np.argmin(flat, axis=1)
-        best_score = flat[np.arange(k), best]
-        impurity = tyy - (ty[:, 0, 0] ** 2) / tw[:, 0, 0]
-        counts = np.bincount(node, minlength=k)
-        split = np.isfinite(best_score) & (counts >= 2) & (impurity > 1e-9 * np.maximum(tyy, 1.0))
-        if not split.any():
-            break
-        bf, bb = best // B, best % B
-        ks = np.flatnonzero(split)
-        kids = tree.add_nodes(2 * ks.size)
-        tree.feature[ids[ks]] = bf[ks]
-        tree.threshold[ids[ks]] = bins.cuts[bf[ks], bb[ks]]
-        tree.left[ids[ks]], tree.right[ids[ks]] = kids[0::2], kids[1::2]
-        local_left = np.full(k, -1)
-        local_left[ks] = np.arange(ks.size) * 2
-        keep = split[node]
-        node, codes, wv, yv = node[keep], codes[keep], wv[keep], yv[keep]
-        go_right = codes[np.arange(len(node)), bf[node]] > bb[node]
-        node = local_left[node] + go_right
-        ids = kids
-        kw = np.bincount(node, weights=wv, minlength=kids.size)
-        ky = np.bincount(node, weights=wv * yv, minlength=kids.size)
-        tree.value[kids] = np.where(kw > 0, ky / np.where(kw > 0, kw, 1.0), 0.0)
-    return tree
+            cy *= cy
+            cy /= cw
+            ry *= ry
+            ry /= rw
+            cy += ry
+        cy[none] = -np.inf
+        gain = cy.reshape(k, -1)
+        best = gain.argmax(axis=1)
+        split = mixed & np.isfinite(gain[np.arange(k), best])
+        feature, cut = np.divmod(best, B)
+        right = codes[feature[at], place] > cut[at]
+        kids = np.full(k + 1, -1)
+        kids[:-1][split] = 2 * np.arange(np.count_nonzero(split))
+        first = kids[at]
+        at = np.where(first >= 0, first + right, -1)
+        if not split.all():
+            left = np.flatnonzero(at[rows] >= 0)
+            if not len(left):
+                break
+            rows, wv, wy, wyy, cells = rows[left], wv[left], wy[left], wyy[left], cells[:, left]
+        k = 2 * np.count_nonzero(split)
+        node = at[rows]
+        value = np.where(at >= 0, (np.bincount(node, wy, k) / np.bincount(node, wv, k))[at], value)
+    return value
 
 
 def random_forest(X, y, Xs, n_trees=500, seed=42):
@@ -347,24 +349,20 @@ def extra_trees(X, y, Xs, n_trees=500, seed=42):
 
 
 def decision_tree(X, y, Xs, max_depth=5):
-    return grow_shallow(X, y, np.ones(len(y)), max_depth).predict_each(Xs)[:, 0]
+    bins = Bins(X)
+    return shallow_values(bins, bins.with_others(Xs), y, np.ones(len(y)), max_depth)[len(y):]
 
 
 def boosted_trees(X, y, Xs, rounds=300, depth=4, rate=0.05):
     """Squared-error gradient boosting from the training mean."""
-    f0 = float(np.mean(y))
-    fit = np.full(len(y), f0)
-    out = np.full(Xs.shape[0], f0)
-    ones = np.ones(len(y))
-    bins = Bins(X, max_bins=64)
-    both = np.vstack([X, Xs])
     n = len(y)
+    fit = np.full(n + len(Xs), float(np.mean(y)))
+    ones = np.ones(n)
+    bins = Bins(X, max_bins=64)
+    codes = bins.with_others(Xs)
     for _ in range(rounds):
-        t = grow_shallow(X, y - fit, ones, depth, bins)
-        p = t.predict_each(both)[:, 0]
-        fit += rate * p[:n]
-        out += rate * p[n:]
-    return out
+        fit += rate * shallow_values(bins, codes, y - fit[:n], ones, depth)
+    return fit[n:]
 
 
 def adaboost_r2(X, y, Xs, rounds=300, depth=3, seed=42):
@@ -374,25 +372,26 @@ def adaboost_r2(X, y, Xs, rounds=300, depth=3, seed=42):
     sw = np.full(n, 1.0 / n)
     preds, alphas = [], []
     bins = Bins(X)
-    for i in range(rounds):
+    codes = bins.with_others(Xs)
+    for _ in range(rounds):
         idx = rng.choice(n, size=n, replace=True, p=sw)
         w = np.bincount(idx, minlength=n).astype(float)
-        t = grow_shallow(X, y, w, depth, bins)
-        fit = t.predict_each(X)[:, 0]
+        values = shallow_values(bins, codes, y, w, depth)
+        fit, scored = values[:n], values[n:]
         err = np.abs(fit - y)
         emax = err.max()
         if emax > 0:
             err = err / emax
         e = float((sw * err).sum())
         if e <= 0:
-            preds.append(t.predict_each(Xs)[:, 0]); alphas.append(1.0)
+            preds.append(scored); alphas.append(1.0)
             break
         if e >= 0.5:
             if not preds:
-                preds.append(t.predict_each(Xs)[:, 0]); alphas.append(1.0)
+                preds.append(scored); alphas.append(1.0)
             break
         beta = e / (1.0 - e)
-        preds.append(t.predict_each(Xs)[:, 0]); alphas.append(np.log(1.0 / beta))
+        preds.append(scored); alphas.append(np.log(1.0 / beta))
         sw = sw * np.power(beta, 1.0 - err)
         sw = sw / sw.sum()
     P = np.column_stack(preds)

@@ -131,6 +131,19 @@ def test_depth_five_tree_has_at_most_32_values(planted):
     assert len(np.unique(T.decision_tree(X, y, X))) <= 32
 
 
+def test_rows_reach_their_leaves_while_shallow_trees_grow(planted, monkeypatch):
+    X, y, Xs = planted
+    w = np.arange(len(y)) % 3
+    bins = T.Bins(X)
+    values = T.shallow_values(bins, bins.with_others(X), y, w, 4)
+    assert np.array_equal(values[:len(y)], values[len(y):])
+    for v in np.unique(values):
+        leaf = values[:len(y)] == v
+        assert np.isclose(v, np.average(y[leaf], weights=w[leaf]))
+    monkeypatch.delattr(T.TreeSet, "predict_each")
+    assert all(np.isfinite(fit(X, y, Xs)).all() for fit in (T.boosted_trees, T.adaboost_r2))
+
+
 def test_boosting_fits_training_rows(planted):
     X, y, _ = planted
     fit = T.boosted_trees(X, y, X)
