@@ -144,6 +144,26 @@ def test_rows_reach_their_leaves_while_shallow_trees_grow(planted, monkeypatch):
     assert all(np.isfinite(fit(X, y, Xs)).all() for fit in (T.boosted_trees, T.adaboost_r2))
 
 
+@pytest.mark.parametrize("fn", [T.random_forest, T.extra_trees])
+def test_forests_grow_only_where_scored_rows_lead(planted, fn, monkeypatch):
+    X, y, Xs = planted
+    split, nodes = T.TreeSet.split, []
+    monkeypatch.setattr(T.TreeSet, "split", lambda trees, ids, *cut: nodes.append(len(ids)) or split(trees, ids, *cut))
+    everywhere = fn(X, y, np.vstack([Xs[:1], X]))
+    grown = sum(nodes)
+    nodes.clear()
+    assert fn(X, y, Xs[:1])[0] == everywhere[0]
+    assert sum(nodes) < grown / 3
+
+
+@pytest.mark.parametrize("together,alone", [(T.boosted_trees_of_all, T.boosted_trees), (T.adaboost_r2_of_all, T.adaboost_r2)])
+def test_series_boosted_together_equal_single_ones(planted, together, alone):
+    X, y, Xs = planted
+    series = [(X, y, Xs), (X[:30], np.round(y[:30]), Xs[:1]), (X[:1], y[:1], Xs), (X, np.ones(len(y)), Xs[:3])]
+    for found, one in zip(together(series, rounds=40), series, strict=True):
+        assert np.allclose(found, alone(*one, rounds=40), rtol=1e-9)
+
+
 def test_boosting_fits_training_rows(planted):
     X, y, _ = planted
     fit = T.boosted_trees(X, y, X)
