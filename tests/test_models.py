@@ -3,10 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from oracle import assert_same, data_dir
 
 from panelcast.models import estimators as E
+from panelcast.models import fitting as M
 from panelcast.models import models_sql as Q
 from panelcast.models import trees as T
 from panelcast.plans import models as J
@@ -176,3 +178,10 @@ def test_evaluate_candidates_ranks_every_model(spark):
     for _, g in board.groupby("series_id"):
         assert sorted(g["rank"]) == list(range(1, len(J.ALL_CANDIDATES) + 1))
     assert board.loc[board.status == "failed", "prediction"].isna().all()
+
+
+def test_series_stay_whole_across_batches():
+    rows = pd.DataFrame({"model": ["a"] * 7 + ["b"] * 3, "series_id": [None, None, "x", "x", "x", "y", "y", "x", "x", "y"], "period": range(10)})
+    for size in (1, 2, 3, 10):
+        bundles = list(M.neighbours([rows[i:i + size] for i in range(0, 10, size)], "model"))
+        assert [[list(series["period"]) for series in bundle] for bundle in bundles] == [[[0, 1], [2, 3, 4], [5, 6]], [[7, 8], [9]]]
