@@ -317,7 +317,7 @@ CANDIDATES = {
 
 #: Models that fit many series at once, with the same results as one by one, and how many share a core's cache well.
 FIT_ALL = {trees.boosted_trees: trees.boosted_trees_of_all, trees.adaboost_r2: trees.adaboost_r2_of_all}
-AT_ONCE = 8
+AT_ONCE = 24
 
 
 def fit_each(fit: Callable[..., np.ndarray], series: list[trees.Series], options: dict) -> list[np.ndarray | Exception]:

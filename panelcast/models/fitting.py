@@ -39,7 +39,7 @@ class SeriesModel(Protocol):
 
 
 #: Series handed to a model together.
-SERIES_AT_ONCE = 8
+SERIES_AT_ONCE = 24
 
 
 def neighbours(batches: Iterable[pd.DataFrame], model: str) -> Iterator[list[pd.DataFrame]]:

@@ -85,9 +85,12 @@ class Bins:
             cuts.append(cut)
             values.append(edges)
         self.codes = np.column_stack(cols)
-        self.width = max(len(c) + 1 for c in cuts)
-        self.cuts = np.full((X.shape[1], self.width), np.inf)
-        self.values = np.full((X.shape[1], self.width), np.inf)
+        self.by_value = np.ascontiguousarray(np.argsort(self.codes, axis=0, kind="stable").T)
+        self.in_order = np.sort(self.codes.T, axis=1).astype(np.int32)
+        self.starts = np.zeros(1, dtype=np.int64)
+        width = max(len(c) + 1 for c in cuts)
+        self.cuts = np.full((X.shape[1], width), np.inf)
+        self.values = np.full((X.shape[1], width), np.inf)
         for j, (c, v) in enumerate(zip(cuts, values)):
             self.cuts[j, : len(c)] = c
             self.values[j, : len(v)] = v
@@ -145,10 +148,37 @@ def halfway(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.where(mid >= high, low, mid)
 
 
-def fixed_point(y: np.ndarray) -> np.ndarray:
-    """Labels times a power of two, as integers: their sums are quick and the same in any order, and exact for whole labels."""
-    with np.errstate(invalid="ignore"):
-        return np.rint(np.ldexp(y, 51 - np.frexp(np.abs(y).max() * len(y))[1])).astype(np.int64)
+def whole_labels(y: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
+    """Labels times a power of two for each series, as integers of so many bits: sums of them are exact, so equal splits gain the same."""
+    size = np.frexp(np.maximum.reduceat(np.abs(y), starts))[1]
+    return np.rint(np.ldexp(y, bits - np.repeat(size, np.diff(starts, append=len(y))))).astype(np.int64)
+
+
+def split_gains(inst: np.ndarray, codes: np.ndarray, nodes: OpenNodes, w: np.ndarray | None, labels: np.ndarray, tw: np.ndarray) -> np.ndarray:
+    """What nodes gain by a split behind each of their rows, for every feature's order ``inst`` of the rows; 0 where none is possible.
+
+    ``codes`` are the rows' bins, ``w`` says how often a row counts (without it, once), ``labels`` are whole numbers
+    already times ``w``, and ``tw`` are the nodes' weights. A row adds its label x the node's weight - its weight x the
+    node's labels, which is 0 over the whole node. A split gains the square of that sum over the rows on its left,
+    divided by the weights of both sides.
+    """
+    first, last = inst[0], nodes.starts + nodes.counts - 1
+    pull = np.zeros(len(labels), dtype=np.int64)
+    pull[first] = labels[first] * nodes.spread(tw) - (1 if w is None else w[first]) * nodes.spread(np.add.reduceat(labels[first], nodes.starts))
+    gain = np.cumsum(pull[inst], axis=1).astype(float)
+    gain *= gain
+    left = np.arange(1, len(first) + 1) if w is None else np.cumsum(w[inst], axis=1)
+    left -= nodes.spread(np.cumsum(tw) - tw)
+    right = nodes.spread(tw) - left
+    right[..., last] = 1
+    left *= right
+    gain /= left
+    gain += 1e-300  # a split that gains nothing is still one
+    parts = np.zeros(gain.shape, dtype=bool)
+    np.not_equal(codes[:, :-1], codes[:, 1:], out=parts[:, :-1])
+    parts[:, last] = False
+    gain *= parts
+    return gain
 
 
 def grow_exact(X: np.ndarray, y: np.ndarray, Xs: np.ndarray, weights: np.ndarray, bins: Bins) -> TreeSet:
@@ -163,51 +193,35 @@ def grow_exact(X: np.ndarray, y: np.ndarray, Xs: np.ndarray, weights: np.ndarray
     trees = TreeSet(t_count, Xs)
     w = weights.ravel()
     wy = (weights * y).ravel()
-    fixed = (weights * fixed_point(y)).ravel()
+    fixed = (weights * whole_labels(y, bins.starts, 61 - 2 * n.bit_length())).ravel()
     wyy = (weights * (y * y)).ravel()
-    by_value = np.argsort(bins.codes, axis=0, kind="stable").T
-    grid = (by_value[:, None, :] + n * np.arange(t_count)[:, None]).reshape(X.shape[1], -1)
+    grid = (bins.by_value[:, None, :] + n * np.arange(t_count)[:, None]).reshape(X.shape[1], -1)
     inst = grid[w[grid] > 0].reshape(X.shape[1], -1)
-    codes = bins.codes.T[np.arange(X.shape[1])[:, None], inst % n]
+    codes = bins.codes.T.astype(np.int32)[np.arange(X.shape[1])[:, None], inst % n]
     nodes = OpenNodes(np.arange(t_count), np.count_nonzero(weights, axis=1))
     goes_left = np.zeros(len(w), dtype=bool)
     depth = 0
     while inst.size:
         first = inst[0]
         mixed, tw, _ = nodes.settle(trees, w[first], wy[first], wyy[first])
-        if not mixed.all():
-            rows = np.flatnonzero(nodes.spread(mixed))
-            inst, codes = inst[:, rows], codes[:, rows]
-            nodes, tw = OpenNodes(nodes.ids[mixed], nodes.counts[mixed]), tw[mixed]
-        pair = nodes.counts == 2
-        if depth >= 2 and pair.any():
-            a, b = inst[0][nodes.starts[pair]], inst[0][nodes.starts[pair] + 1]
+        pair = mixed & (nodes.counts == 2) & (depth >= 2)
+        if pair.any():
+            a, b = first[nodes.starts[pair]], first[nodes.starts[pair] + 1]
             feature, differ, low, high, a_left = part_pairs(X, a % n, b % n)
             kids = trees.split(nodes.ids[pair][differ], feature[differ], halfway(low, high)[differ])
             trees.value[kids[0::2]], trees.value[kids[1::2]] = ((wy[i] / w[i])[differ] for i in (np.where(a_left, a, b), np.where(a_left, b, a)))
-            inst, codes = (v[:, np.flatnonzero(nodes.spread(~pair))] for v in (inst, codes))
-            nodes, tw = OpenNodes(nodes.ids[~pair], nodes.counts[~pair]), tw[~pair]
+        larger = mixed & ~pair
+        if not larger.all():
+            rows = np.flatnonzero(nodes.spread(larger))
+            inst, codes = inst[:, rows], codes[:, rows]
+            nodes, tw = OpenNodes(nodes.ids[larger], nodes.counts[larger]), tw[larger]
         if not inst.size:
             break
-        # Sums over the rows up to each one, less those of the nodes before.
-        ty = np.add.reduceat(fixed[inst[0]], nodes.starts)
-        before_w, before_y = np.cumsum(tw) - tw, np.cumsum(ty) - ty
-        cw, cy = np.cumsum(w[inst], axis=1), np.cumsum(fixed[inst], axis=1)
-        lw, ly = cw - nodes.spread(before_w), np.subtract(cy, nodes.spread(before_y), dtype=float)
-        rw, ry = nodes.spread(before_w + tw) - cw, np.subtract(nodes.spread(before_y + ty), cy, dtype=float)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            ly *= ly
-            ly /= lw
-            ry *= ry
-            ry /= rw
-            ly += ry
-        gain = ly
-        gain[:, :-1][codes[:, :-1] == codes[:, 1:]] = -np.inf
-        gain[:, nodes.starts + nodes.counts - 1] = -np.inf
+        gain = split_gains(inst, codes, nodes, w, fixed, tw)
         best = np.maximum.reduceat(gain, nodes.starts, axis=1)
         feature = np.argmax(best, axis=0)
         top = best[feature, np.arange(len(feature))]
-        split = np.isfinite(top)
+        split = top > 0
         position = np.arange(inst.shape[1])
         hit = np.where(gain[nodes.spread(feature), position] == nodes.spread(top), position, inst.shape[1])
         at = np.where(split, np.minimum.reduceat(hit, nodes.starts), 0)
@@ -320,8 +334,10 @@ class Panel:
         bins = [Bins(X, max_bins) for X, _, _ in series]
         codes = [b.with_others(Xs) for b, (_, _, Xs) in zip(bins, series)]
         sizes = [len(y) for _, y, _ in series]
-        self.width = max(b.width for b in bins)
+        self.starts = np.cumsum(sizes) - sizes
         self.codes = np.concatenate([c[:, :n] for c, n in zip(codes, sizes)] + [c[:, n:] for c, n in zip(codes, sizes)], axis=1)
+        self.by_value = np.concatenate([b.by_value + start for b, start in zip(bins, self.starts)], axis=1)
+        self.in_order = np.concatenate([b.in_order for b in bins], axis=1)
         self.owner = np.concatenate([np.repeat(np.arange(len(series)), n) for n in (sizes, [len(Xs) for _, _, Xs in series])])
         self.y = np.concatenate([y for _, y, _ in series])
         self.ends = np.cumsum(np.concatenate([sizes, [len(Xs) for _, _, Xs in series]]))[:-1]
@@ -332,59 +348,58 @@ class Panel:
         return parts[:len(parts) // 2], parts[len(parts) // 2:]
 
 
-def shallow_values(bins: Bins | Panel, codes: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, owner: np.ndarray | None = None) -> np.ndarray:
+def shallow_values(bins: Bins | Panel, codes: np.ndarray, y: np.ndarray, w: np.ndarray | None, max_depth: int, owner: np.ndarray | None = None) -> np.ndarray:
     """Every row's value in one tree of depth ``max_depth``, grown on the first ``len(y)`` rows of ``codes`` (features x rows).
 
-    With ``owner``, the number of each row's series, every series gets a tree of its own and all trees grow at once.
-    Splits are exact, found by weighted histograms over distinct values: every level accumulates weight and weighted
-    label per (distinct value, node, feature) and adds them up along the values, so no level sorts anything.
+    ``w`` says how often each of them counts; without it, each counts once. With ``owner``, the number of each row's
+    series, every series gets a tree of its own and all trees grow at once. Splits are exact: every feature keeps its
+    own order of the rows, by node and then by value, and a split parts each order without changing it otherwise.
     All rows move down with the growing tree by their bins, so none is looked up in it afterwards.
     """
-    f, B = len(codes), bins.width
+    f, inst, binned = len(codes), bins.by_value, bins.in_order
     place = np.arange(codes.shape[1])
     at = np.zeros(len(place), dtype=np.int64) if owner is None else owner  # each row's node on this level, -1 once it has reached its leaf
-    k = at.max() + 1
-    rows = np.flatnonzero(w > 0)
-    wv, yv = w[rows].astype(float), y[rows].astype(float)
-    wy = wv * yv
-    wyy = wy * yv
-    binned, node = codes[:, rows], at[rows]
-    value = (np.bincount(node, wy, k) / np.bincount(node, wv, k))[at]
-    for _ in range(max_depth):
-        cell = (binned * (2 * k * f) + (node * f + np.arange(f)[:, None])).ravel()
-        sums = np.bincount(np.concatenate([cell, cell + k * f]), np.concatenate([np.tile(wv, f), np.tile(wy, f)]), 2 * B * k * f).reshape(B, -1)
-        for before, here in zip(sums, sums[1:]):
-            here += before
-        cw, cy = sums[:, :k * f], sums[:, k * f:]
-        tw, ty = cw[-1, ::f].copy(), cy[-1, ::f].copy()
-        rw, ry = np.repeat(tw, f) - cw, np.repeat(ty, f) - cy
-        none = (cw <= 0) | (rw <= 0)
-        tyy = np.bincount(node, wyy, k)
+    total = len(y) if w is None else int(w.sum())
+    labels = whole_labels(y, bins.starts, 61 - 2 * total.bit_length())
+    weighted, squares = y, y * y
+    if w is not None:
+        labels, weighted, squares = labels * w, y * w, squares * w
+        drawn = np.flatnonzero(w[inst]).reshape(f, -1)
+        inst, binned = inst.ravel()[drawn], binned.ravel()[drawn]
+    first, value = inst[0], np.zeros(len(place))
+    for depth in range(max_depth + 1):
+        node = at[first]
+        tw = np.bincount(node, None if w is None else w[first]).astype(np.int64)
+        ty = np.bincount(node, weighted[first])
+        value = np.where(at >= 0, (ty / tw)[at], value)
+        if depth == max_depth:
+            break
+        tyy = np.bincount(node, squares[first])
         mixed = tyy - ty ** 2 / tw > 1e-9 * np.maximum(tyy, 1.0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cy *= cy
-            cy /= cw
-            ry *= ry
-            ry /= rw
-            gain = cy + ry
-        np.putmask(gain, none, -np.inf)
-        top = gain.max(axis=0).reshape(k, f)
-        feature = top.argmax(axis=1)
-        split = mixed & np.isfinite(top[np.arange(k), feature])
-        cut = gain[:, np.arange(k) * f + feature].argmax(axis=0)
-        right = codes[feature[at], place] > cut[at]
-        kids = np.full(k + 1, -1)
-        kids[:-1][split] = 2 * np.arange(np.count_nonzero(split))
-        first = kids[at]
-        at = np.where(first >= 0, first + right, -1)
-        if not split.all():
-            left = np.flatnonzero(at[rows] >= 0)
-            if not len(left):
-                break
-            rows, wv, wy, wyy, binned = rows[left], wv[left], wy[left], wyy[left], binned[:, left]
-        k = 2 * np.count_nonzero(split)
-        node = at[rows]
-        value = np.where(at >= 0, (np.bincount(node, wy, k) / np.bincount(node, wv, k))[at], value)
+        nodes = OpenNodes(np.arange(len(tw)), np.bincount(node))
+        gain = split_gains(inst, binned, nodes, w, labels, tw)
+        best = np.maximum.reduceat(gain, nodes.starts, axis=1)
+        feature = best.argmax(axis=0)
+        top = best[feature, nodes.ids]
+        split = mixed & (top > 0)
+        n_split = np.count_nonzero(split)
+        if not n_split:
+            break
+        hits = np.flatnonzero(gain[nodes.spread(feature), np.arange(len(first))] == nodes.spread(top))
+        cut = binned[feature, hits[np.searchsorted(hits, nodes.starts)]]
+        goes_right = codes[feature[at], place] > cut[at]
+        kids = np.full(len(split) + 1, -1)
+        kids[:-1][split] = np.arange(n_split)
+        kid = kids[at]
+        at = np.where(kid >= 0, kid + n_split * goes_right, -1)
+        if depth == max_depth - 1:
+            first = first[at[first] >= 0]
+            continue
+        sides = goes_right[inst]
+        sides = [~sides, sides] if n_split == len(split) else [~sides & nodes.spread(split), sides & nodes.spread(split)]
+        moved = np.concatenate([np.flatnonzero(side).reshape(f, -1) for side in sides], axis=1)
+        inst, binned = inst.ravel()[moved], binned.ravel()[moved]
+        first = inst[0]
     return value
 
 
@@ -407,7 +422,7 @@ def extra_trees(X, y, Xs, n_trees=500, seed=42):
 
 def decision_tree(X, y, Xs, max_depth=5):
     bins = Bins(X)
-    return shallow_values(bins, bins.with_others(Xs), y, np.ones(len(y)), max_depth)[len(y):]
+    return shallow_values(bins, bins.with_others(Xs), y, None, max_depth)[len(y):]
 
 
 def boosted_trees_of_all(series: list[Series], rounds=300, depth=4, rate=0.05) -> list[np.ndarray]:
@@ -415,9 +430,8 @@ def boosted_trees_of_all(series: list[Series], rounds=300, depth=4, rate=0.05) -
     panel = Panel(series, max_bins=64)
     n = len(panel.y)
     fit = np.array([np.mean(y) for _, y, _ in series], dtype=float)[panel.owner]
-    ones = np.ones(n)
     for _ in range(rounds):
-        fit += rate * shallow_values(panel, panel.codes, panel.y - fit[:n], ones, depth, panel.owner)
+        fit += rate * shallow_values(panel, panel.codes, panel.y - fit[:n], None, depth, panel.owner)
     return panel.by_series(fit)[1]
 
 
@@ -425,59 +439,49 @@ def boosted_trees(X, y, Xs, **options):
     return boosted_trees_of_all([(X, y, Xs)], **options)[0]
 
 
-class AdaBoost:
-    """AdaBoost.R2 (Drucker, 1997) of one series with linear loss, without the growing of its trees."""
-
-    def __init__(self, y: np.ndarray, seed: int):
-        self.y, self.rng = y, np.random.default_rng(seed)
-        self.shares = np.full(len(y), 1.0 / len(y))
-        self.values, self.alphas, self.done = [], [], False
-        self.draw()
-
-    def draw(self) -> None:
-        """How often each training row is drawn for the next tree."""
-        upto = self.shares.cumsum()
-        upto /= upto[-1]
-        self.drawn = np.bincount(upto.searchsorted(self.rng.random(len(self.y)), side="right"), minlength=len(self.y))
-
-    def add(self, fit: np.ndarray, scored: np.ndarray) -> None:
-        """Weigh a new tree by its error on the training rows, and draw anew with more of the rows that it misses."""
-        err = np.abs(fit - self.y)
-        worst = err.max()
-        if worst > 0:
-            err /= worst
-        e = float((self.shares * err).sum())
-        self.done = e <= 0 or e >= 0.5
-        if e < 0.5 or not self.values:
-            self.values.append(scored)
-            self.alphas.append(1.0 if self.done else np.log((1.0 - e) / e))
-        if not self.done:
-            self.shares = self.shares * np.power(e / (1.0 - e), 1.0 - err)
-            self.shares /= self.shares.sum()
-            self.draw()
-
-    def predict(self) -> np.ndarray:
-        """The weighted median of the trees."""
-        P, a = np.column_stack(self.values), np.asarray(self.alphas)
-        order = np.argsort(P, axis=1, kind="stable")
-        upto = np.cumsum(a[order], axis=1)
-        pick = (upto >= 0.5 * upto[:, -1:]).argmax(axis=1)
-        each = np.arange(len(P))
-        return P[each, order[each, pick]]
+def weighted_medians(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted median of every column; both arrays have a row per tree, and a tree without weight has no part in it."""
+    order = np.argsort(values, axis=0, kind="stable")
+    upto = np.cumsum(np.take_along_axis(weights, order, axis=0), axis=0)
+    pick = (upto >= 0.5 * upto[-1]).argmax(axis=0)
+    each = np.arange(values.shape[1])
+    return values[order[pick, each], each]
 
 
 def adaboost_r2_of_all(series: list[Series], rounds=300, depth=3, seed=42) -> list[np.ndarray]:
-    """AdaBoost.R2 for every series on its own; their trees grow side by side."""
+    """AdaBoost.R2 (Drucker, 1997) with linear loss, for every series on its own; their trees grow side by side.
+
+    A tree is weighed by its error on the training rows, and the next one draws more of the rows that it misses. A
+    series is done once a tree has no error or is no better than chance.
+    """
     panel = Panel(series)
-    boosts = [AdaBoost(y, seed) for _, y, _ in series]
-    for _ in range(rounds):
-        drawn = np.concatenate([b.drawn for b in boosts])
-        for boost, fit, scored in zip(boosts, *panel.by_series(shallow_values(panel, panel.codes, panel.y, drawn, depth, panel.owner))):
-            if not boost.done:
-                boost.add(fit, scored)
-        if all(b.done for b in boosts):
-            break
-    return [b.predict() for b in boosts]
+    y, starts, n = panel.y, panel.starts, len(panel.y)
+    owner, scored_owner = panel.owner[:n], panel.owner[n:]
+    sizes = np.diff(starts, append=n)
+    shares, drawn = (1.0 / sizes)[owner], np.ones(n, dtype=np.int64)
+    draws = [np.random.default_rng(seed) for _ in series]
+    live = np.ones(len(series), dtype=bool)
+    values, alphas = [], []
+    while live.any() and len(values) < rounds:
+        for i in np.flatnonzero(live):
+            rows = slice(starts[i], starts[i] + sizes[i])
+            upto = shares[rows].cumsum()
+            upto /= upto[-1]
+            drawn[rows] = np.bincount(upto.searchsorted(draws[i].random(sizes[i]), side="right"), minlength=sizes[i])
+        fit = shallow_values(panel, panel.codes, y, drawn, depth, panel.owner)
+        err = np.abs(fit[:n] - y)
+        worst = np.maximum.reduceat(err, starts)
+        err /= np.where(worst > 0, worst, 1.0)[owner]
+        e = np.add.reduceat(shares * err, starts)
+        useful = (e > 0) & (e < 0.5)
+        odds = np.where(useful, e, 0.5) / np.where(useful, 1.0 - e, 0.5)
+        counted = live & ((e < 0.5) | (len(values) == 0))
+        values.append(fit[n:])
+        alphas.append(np.where(counted, np.where(useful, -np.log(odds), 1.0), 0.0)[scored_owner])
+        live &= useful
+        shares *= np.power(odds[owner], 1.0 - err)
+        shares /= np.add.reduceat(shares, starts)[owner]
+    return np.split(weighted_medians(np.array(values), np.array(alphas)), panel.ends[len(series):] - n)
 
 
 def adaboost_r2(X, y, Xs, **options):

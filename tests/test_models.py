@@ -128,6 +128,18 @@ def test_gradient_steps_solved_together_equal_single_ones(planted):
     assert all(np.allclose(a, b, rtol=1e-9) for a, b in zip(got, (w, b, errors)))
 
 
+def test_shallow_trees_take_no_more_memory_the_deeper_they_are(planted):
+    series = [planted] * 8
+    shallow, deep = (peak_megabytes(lambda: T.adaboost_r2_of_all(series, rounds=3, depth=depth)) for depth in (2, 6))
+    assert deep < 1.5 * shallow
+
+
+def test_equal_splits_go_to_the_first_feature(planted):
+    X, y, Xs = planted[0][:60], planted[1][:60], planted[2]
+    mirrored, elsewhere = np.hstack([X, -X]), np.hstack([Xs, np.zeros_like(Xs)])
+    assert np.array_equal(T.boosted_trees(mirrored, y, elsewhere, rounds=60), T.boosted_trees(X, y, Xs, rounds=60))
+
+
 def test_depth_five_tree_has_at_most_32_values(planted):
     X, y, _ = planted
     assert len(np.unique(T.decision_tree(X, y, X))) <= 32
